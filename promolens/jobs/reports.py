@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.plans import campaign_reports as kr
 from promolens.plans import coupon_reports as cr
+from promolens.plans import sales_reports as sr
 from promolens.plans.context import Retail
 
 
@@ -57,3 +59,113 @@ def demographic_coupon_response(spark: SparkSession, root: str) -> DataFrame:
 def brand_coupon_mix(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
     return cr.brand_coupon_mix(r.fact, r.clean("product"))
+
+
+# Campaign reports.
+
+def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_overlap(r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def campaign_overlap_components(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_overlap_components(r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_performance(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def derived_redemptions(spark: SparkSession, root: str) -> DataFrame:
+    return kr.derived_redemptions(Retail.load(spark, root).fact)
+
+
+def campaign_redemption_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_redemption_reconciliation(r.fact, r.raw.coupon_redempt)
+
+
+def campaign_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return kr.campaign_daily_activity(Retail.load(spark, root).fact)
+
+
+def campaign_targeting_reach(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_targeting_reach(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def campaign_incremental_sales(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_incremental_sales(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def campaign_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_type_summary(r.fact, r.clean("campaign_desc"))
+
+
+def campaign_redemption_timing(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_redemption_timing(r.fact, r.clean("campaign_desc"))
+
+
+def household_campaign_exposure(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.household_campaign_exposure(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
+def coupon_code_usage(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.coupon_code_usage(r.raw.coupon, r.raw.coupon_redempt)
+
+
+# Sales reports.
+
+def sales_rollup_by_department(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return sr.sales_rollup_by_department(r.fact, r.clean("product"))
+
+
+def store_weekly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return sr.store_weekly_kpis(Retail.load(spark, root).fact)
+
+
+def top_products_by_department(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return sr.top_products_by_department(r.fact, r.clean("product"))
+
+
+def household_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return sr.household_rfm(Retail.load(spark, root).fact)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sr.basket_size_distribution(Retail.load(spark, root).fact)
+
+
+def shopping_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sr.shopping_time_profile(Retail.load(spark, root).fact)
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return sr.retention_cohorts(Retail.load(spark, root).fact)
+
+
+def household_churn_flags(spark: SparkSession, root: str) -> DataFrame:
+    return sr.household_churn_flags(Retail.load(spark, root).fact)
+
+
+def week_over_week_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sr.week_over_week_sales(Retail.load(spark, root).fact)
+
+
+def department_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return sr.department_pair_affinity(r.fact, r.clean("product"))
+
+
+def store_brand_pivot(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return sr.store_brand_pivot(r.fact, r.clean("product"))
