@@ -153,3 +153,49 @@ def key_quality_profile(raw: dict[str, DataFrame], keys=PROFILED_KEYS) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+DROP_NULL_KEYS_SQL = "SELECT * FROM product WHERE product_id IS NOT NULL"
+
+# First row per product id by the remaining columns, nulls last.
+DROP_DUPLICATE_KEYS_SQL = """
+SELECT product_id, manufacturer, department, brand, commodity_desc, sub_commodity_desc, curr_size_of_product
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY
+        manufacturer NULLS LAST, department NULLS LAST, brand NULLS LAST, commodity_desc NULLS LAST,
+        sub_commodity_desc NULLS LAST, curr_size_of_product NULLS LAST) AS rn
+      FROM product WHERE product_id IS NOT NULL) WHERE rn = 1
+"""
+
+
+def _audit_sql(table: str, key: str, unique: bool) -> str:
+    repeated = (
+        f"(SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL "
+        f"GROUP BY {key} HAVING count(*) > 1))"
+        if unique
+        else "0"
+    )
+    rows_out = f"count(DISTINCT {key})" if unique else f"count({key})"
+    return (
+        f"SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS rows_in, "
+        f"count(*) FILTER (WHERE {key} IS NULL) AS null_rows, {repeated} AS repeated_keys, "
+        f"{rows_out} AS rows_out FROM {table}"
+    )
+
+
+APPLY_QUALITY_RULES_SQL = "\nUNION ALL\n".join(_audit_sql(t, k, u) for t, k, u in schemas.QUALITY_RULES)
+
+
+def _profile_sql(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {key} IS NULL) AS null_keys, count(DISTINCT {key}) AS distinct_keys, "
+        f"(SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} "
+        f"HAVING count(*) > 1)) AS repeated_keys, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS identical_rows FROM {table}"
+    )
+
+
+KEY_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, k) for t, k in PROFILED_KEYS)
