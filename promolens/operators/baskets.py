@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from promolens import schemas
 from promolens.functions.columns import is_coupon_line
-from promolens.operators.campaigns import ATTRIBUTE_CAMPAIGNS_SQL, COUPON_LINE_SQL, attribute_campaigns
+from promolens.functions.plan_helpers import broadcast_if_small
+from promolens.operators.campaigns import (
+    ATTRIBUTE_CAMPAIGNS_SQL,
+    COUPON_LINE_SQL,
+    KEYS,
+    campaign_matches,
+    window_lines,
+)
+from promolens.session import shared_dir
 
 
 def coupon_basket_flags(attributed: DataFrame) -> DataFrame:
@@ -45,15 +53,24 @@ def basket_flags(attributed: DataFrame) -> DataFrame:
 
 def add_basket_flags(attributed: DataFrame) -> DataFrame:
     """Attributed lines with both basket flags appended, fact column order."""
-    flags = coupon_basket_flags(attributed).withColumn("_has_coupon", F.lit(True))
-    joined = attributed.join(flags, "basket_id", "left")
+    flags = coupon_basket_flags(attributed)
+    return _join_flags(attributed, flags)
+
+
+def _join_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    joined = lines.join(flags.withColumn("_has_coupon", F.lit(True)), "basket_id", "left")
     return joined.select(
-        *[c for c in attributed.columns],
+        *[c for c in lines.columns],
         F.coalesce(F.col("_has_coupon"), F.lit(False)).alias("basket_with_disc"),
         F.coalesce(F.col("basket_with_camp"), F.lit(False)).alias("basket_with_camp"),
     ).select(*schemas.FACT_COLUMNS)
 
 
+# Most coupon baskets whose flags are broadcast to every task; beyond this the
+# flags are joined with a shuffle on basket_id.
+FLAG_BROADCAST_ROWS = 2_000_000
+
+
 def enriched_transactions(
     transaction_data: DataFrame,
     campaign_desc: DataFrame,
@@ -65,10 +82,25 @@ def enriched_transactions(
     """The fifteen-column fact for days [lo, hi]: every line once, with its
     single attributed campaign and the flags of its basket.
 
-    ``campaign_desc`` must be the cleaned table (one row per campaign).
+    The coupon lines (a few percent of all lines) are attributed once and
+    checkpointed to the shared folder, because both the output and the
+    per-basket flags read them.  The flags table is then broadcast when a
+    bounded count proves it small, so the other purchase lines flow from the
+    scan to the output without any shuffle.  ``campaign_desc`` must be the
+    cleaned table (one row per campaign).
     """
-    attributed = attribute_campaigns(transaction_data, campaign_desc, campaign_table, coupon, lo, hi, "single")
-    return add_basket_flags(attributed)
+    shared_dir(transaction_data.sparkSession)
+    lines = window_lines(transaction_data, lo, hi)
+    mask = is_coupon_line("coupon_disc")
+    line_cols = list(transaction_data.columns)
+    coupon_lines = lines.where(mask)
+    matches = campaign_matches(coupon_lines, campaign_desc, campaign_table, coupon, "single")
+    attributed_coupon = (
+        coupon_lines.join(matches, KEYS, "left").select(*line_cols, "campaign").checkpoint(eager=True)
+    )
+    flags = broadcast_if_small(coupon_basket_flags(attributed_coupon), FLAG_BROADCAST_ROWS)
+    plain = lines.where(~mask).withColumn("campaign", F.lit(None).cast("string"))
+    return _join_flags(attributed_coupon.unionByName(plain.select(*line_cols, "campaign")), flags)
 
 
 # Reference SQL (DuckDB dialect): flags as correlated EXISTS over the

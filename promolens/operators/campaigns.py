@@ -148,7 +148,9 @@ def campaign_matches(
     keys = coupon_lines.where(
         F.col("household_key").isNotNull() & F.col("product_id").isNotNull()
     ).select(*KEYS).distinct()
-    intervals = broadcast_if_small(campaign_intervals(campaign_desc).select("campaign", "lo", "hi"))
+    # The campaign dimension is a small file: the planner broadcasts it from its
+    # statistics, and adaptive execution re-checks the measured size.
+    intervals = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
     targets = target_pairs(campaign_table).join(intervals, "campaign")
     matched = (
         keys.join(

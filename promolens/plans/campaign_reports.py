@@ -1,6 +1,8 @@
 """Reports on campaign performance, reach, timing and overlap.
 
-The campaign dimension is small and is broadcast after a size check; the
+The campaign dimension is small: the planner broadcasts it from its file
+statistics (re-checked by adaptive execution), and the interval self-join
+broadcasts it only after a bounded row count.  The
 target bridge and the fact are never multiplied together: each side is
 aggregated to its own grain first and joined on the campaign afterwards.
 Tests of a household against campaign intervals are done per household with
@@ -36,9 +38,11 @@ def overlapping_campaign_pairs(campaign_desc: DataFrame) -> DataFrame:
     """Pairs a < b of cleaned campaigns whose intervals share a day, with the
     number of shared days.  A join of the (size-checked, broadcast) campaign
     dimension with itself on an interval condition."""
-    iv = broadcast_if_small(campaign_intervals(campaign_desc).select("campaign", "lo", "hi"))
+    iv = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
     a = iv.alias("a")
-    b = iv.alias("b")
+    # A non-equi join: broadcasting the checked side keeps it a nested loop
+    # over the broadcast rows instead of a cartesian product.
+    b = broadcast_if_small(iv).alias("b")
     first = F.greatest(F.col("a.lo"), F.col("b.lo"))
     last = F.least(F.col("a.hi"), F.col("b.hi"))
     return a.join(b, (F.col("a.campaign") < F.col("b.campaign")) & (first <= last)).select(
@@ -221,7 +225,7 @@ def _household_days(fact: DataFrame) -> DataFrame:
 def campaign_targeting_reach(fact: DataFrame, campaign_desc: DataFrame, campaign_table: DataFrame) -> DataFrame:
     """Per campaign: targeted households, those that shopped during it, those
     that redeemed, and the response rate."""
-    iv = broadcast_if_small(campaign_intervals(campaign_desc).select("campaign", "lo", "hi"))
+    iv = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
     targets = _targets(campaign_table).join(iv, "campaign")
     active = (
         targets.join(_household_days(fact), "household_key")
@@ -253,10 +257,8 @@ def campaign_targeting_reach(fact: DataFrame, campaign_desc: DataFrame, campaign
 def campaign_incremental_sales(fact: DataFrame, campaign_desc: DataFrame, campaign_table: DataFrame) -> DataFrame:
     """Targeted households' spend during each campaign against the equally
     long period just before it, and the lift."""
-    iv = broadcast_if_small(
-        campaign_intervals(campaign_desc).select(
-            "campaign", "lo", "hi", (F.col("hi") - F.col("lo") + F.lit(1)).alias("span")
-        )
+    iv = campaign_intervals(campaign_desc).select(
+        "campaign", "lo", "hi", (F.col("hi") - F.col("lo") + F.lit(1)).alias("span")
     )
     targets = _targets(campaign_table).join(iv, "campaign")
     daily = (
@@ -288,7 +290,7 @@ def campaign_incremental_sales(fact: DataFrame, campaign_desc: DataFrame, campai
 def campaign_type_summary(fact: DataFrame, campaign_desc: DataFrame) -> DataFrame:
     """Campaign types (descriptions as stored) by campaigns, attributed lines,
     sales, discount and redeeming households."""
-    types = broadcast_if_small(campaign_desc.select("campaign", "description"))
+    types = campaign_desc.select("campaign", "description")
     counts = campaign_desc.groupBy("description").agg(F.count(F.lit(1)).alias("campaigns"))
     activity = (
         _attributed(fact)
@@ -314,7 +316,7 @@ def campaign_type_summary(fact: DataFrame, campaign_desc: DataFrame) -> DataFram
 def campaign_redemption_timing(fact: DataFrame, campaign_desc: DataFrame) -> DataFrame:
     """Attributed lines by days since the campaign started, with each day's
     share of the campaign's lines."""
-    iv = broadcast_if_small(campaign_intervals(campaign_desc).select("campaign", "lo"))
+    iv = campaign_intervals(campaign_desc).select("campaign", "lo")
     per_day = (
         _attributed(fact)
         .join(iv, "campaign")
@@ -337,7 +339,7 @@ def household_campaign_exposure(
     intervals, found by merging sorted intervals per household (bounded by
     the number of campaigns) instead of expanding every day.
     """
-    iv = broadcast_if_small(campaign_intervals(campaign_desc).select("campaign", "lo", "hi"))
+    iv = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
     targets = _targets(campaign_table).join(iv, "campaign")
     campaigns = targets.groupBy("household_key").agg(F.count(F.lit(1)).alias("campaigns"))
     clipped = targets.select(

@@ -23,7 +23,6 @@ from promolens.functions.columns import (
     ratio,
     zero_money,
 )
-from promolens.functions.plan_helpers import broadcast_if_small
 from promolens.operators.baskets import ENRICHED_TRANSACTIONS_SQL
 from promolens.operators.campaigns import CAMPAIGN_INTERVALS_SQL, COUPON_LINE_SQL
 
@@ -43,8 +42,13 @@ def per_basket(fact: DataFrame) -> DataFrame:
 
 
 def with_product(fact: DataFrame, product: DataFrame, *cols: str, how: str = "left") -> DataFrame:
-    """Fact lines with columns of their cleaned product (null when missing)."""
-    dim = broadcast_if_small(product.select("product_id", *cols))
+    """Fact lines with columns of their cleaned product (null when missing).
+
+    The catalogue grows with the data, so no broadcast is forced: the planner
+    broadcasts it when its statistics are under the threshold and otherwise
+    shuffles, with adaptive execution splitting the hot product's partition.
+    """
+    dim = product.select("product_id", *cols)
     return fact.join(dim, "product_id", how)
 
 
@@ -251,9 +255,7 @@ def product_coupon_performance(fact: DataFrame, coupon: DataFrame) -> DataFrame:
 
 def demographic_coupon_response(fact: DataFrame, hh_demographic: DataFrame) -> DataFrame:
     """Coupon use and basket value by normalised age band of the household."""
-    profiles = broadcast_if_small(
-        hh_demographic.select("household_key", normalise_label("age_desc").alias("segment"))
-    )
+    profiles = hh_demographic.select("household_key", normalise_label("age_desc").alias("segment"))
     lines = fact.join(profiles, "household_key", "left")
     return (
         lines.groupBy("segment")
