@@ -67,7 +67,7 @@ WHITE_SPACE_CLASS = (
 
 
 def normalise_label_sql(column: str) -> str:
-    """SQL (DuckDB dialect) of :func:`normalise_label` for reference queries."""
+    """SQL (DuckDB dialect) of :func:`normalise_label` for check queries."""
     return f"nullif(lower(trim(regexp_replace({column}, '{WHITE_SPACE_CLASS}+', ' ', 'g'))), '')"
 
 

@@ -52,7 +52,7 @@ def streaming_campaign_sales(spark: SparkSession, root: str, max_files_per_trigg
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): the batch results the streams must end at.
+# Check SQL (DuckDB dialect): the batch results the streams must end at.
 
 STREAMING_ENRICHED_FACT_SQL = ENRICHED_TRANSACTIONS_SQL
 
@@ -61,8 +61,8 @@ SELECT day, count(*) AS lines, count(DISTINCT basket_id) AS baskets,
        count(*) FILTER (WHERE {COUPON_LINE_SQL}) AS coupon_lines,
        count(DISTINCT basket_id) FILTER (WHERE {COUPON_LINE_SQL}) AS coupon_baskets,
        CAST(sum(CAST(sales_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS sales,
-       CAST(sum(CASE WHEN {COUPON_LINE_SQL} THEN abs(CAST(coupon_disc AS DECIMAL(18,2))) END) AS DECIMAL(18,2))
-         AS coupon_discount
+       CAST(coalesce(sum(CASE WHEN {COUPON_LINE_SQL} THEN abs(CAST(coupon_disc AS DECIMAL(18,2))) END), 0)
+         AS DECIMAL(18,2)) AS coupon_discount
 FROM transaction_data WHERE day IS NOT NULL GROUP BY day
 """
 

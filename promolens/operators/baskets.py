@@ -103,7 +103,7 @@ def enriched_transactions(
     return _join_flags(attributed_coupon.unionByName(plain.select(*line_cols, "campaign")), flags)
 
 
-# Reference SQL (DuckDB dialect): flags as correlated EXISTS over the
+# Check SQL (DuckDB dialect): flags as correlated EXISTS over the
 # attributed lines rather than a join to a per-basket table.
 BASKET_FLAGS_SQL = f"""
 WITH attr AS ({ATTRIBUTE_CAMPAIGNS_SQL})

@@ -203,7 +203,7 @@ def attribute_campaigns(
     return attributed.unionByName(plain.select(*line_cols, "campaign"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# Check SQL (DuckDB dialect) over the raw tables, used to test the
 # operators above with an independent formulation: correlated EXISTS and an
 # ordered scalar subquery instead of joins.
 

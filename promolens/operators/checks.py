@@ -263,7 +263,7 @@ def orphan_references(raw: dict[str, DataFrame], clean: dict[str, DataFrame], ch
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Check SQL (DuckDB dialect) over the raw tables.
 
 LINE_COLUMNS_SQL = ", ".join(schemas.LINE_COLUMNS)
 

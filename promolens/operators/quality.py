@@ -156,7 +156,7 @@ def key_quality_profile(raw: dict[str, DataFrame], keys=PROFILED_KEYS) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Check SQL (DuckDB dialect) over the raw tables.
 
 DROP_NULL_KEYS_SQL = "SELECT * FROM product WHERE product_id IS NOT NULL"
 

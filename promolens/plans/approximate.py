@@ -128,7 +128,7 @@ def frequent_product_sets(lines: DataFrame, min_support: float = 0.01) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect); heavy hitters are counted exactly.
+# Check SQL (DuckDB dialect); heavy hitters are counted exactly.
 
 HEAVY_HITTER_PRODUCTS_SQL = """
 WITH c AS (SELECT product_id, count(*) AS n FROM transaction_data GROUP BY product_id),

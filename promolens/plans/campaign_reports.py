@@ -394,7 +394,7 @@ def coupon_code_usage(coupon: DataFrame, coupon_redempt: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Check SQL (DuckDB dialect) over the raw tables.
 
 CAMPAIGN_OVERLAP_SQL = f"""
 WITH iv AS ({CAMPAIGN_INTERVALS_SQL}),

@@ -299,7 +299,7 @@ def brand_coupon_mix(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, one per report above.
+# Check SQL (DuckDB dialect) over the raw tables, one per report above.
 
 FACT_CTE = f"fact AS ({ENRICHED_TRANSACTIONS_SQL})"
 

@@ -269,7 +269,7 @@ def store_brand_pivot(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Check SQL (DuckDB dialect) over the raw tables.
 
 SALES_ROLLUP_BY_DEPARTMENT_SQL = f"""
 WITH {FACT_CTE}, p AS ({CLEAN_PRODUCT_SQL}),

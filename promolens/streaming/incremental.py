@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promolens import schemas
-from promolens.functions.columns import abs_money_sum, is_coupon_line, money_sum
+from promolens.functions.columns import MONEY, abs_money_sum, is_coupon_line, money_sum, zero_money
 from promolens.operators.baskets import _join_flags, coupon_basket_flags
 from promolens.operators.campaigns import KEYS, campaign_matches
 
@@ -221,7 +221,7 @@ def daily_coupon_kpis(lines: DataFrame) -> DataFrame:
             F.count_if(coupon).cast("long").alias("coupon_lines"),
             F.count_distinct(F.when(coupon, F.col("basket_id"))).alias("coupon_baskets"),
             money_sum("sales_value").alias("sales"),
-            abs_money_sum(F.when(coupon, F.col("coupon_disc"))).alias("coupon_discount"),
+            zero_money(abs_money_sum(F.when(coupon, F.col("coupon_disc")))).cast(MONEY).alias("coupon_discount"),
         )
         .select(*KPI_COLUMNS)
     )

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query as bags of rows."""
+"""Comparing a Spark result with a DuckDB check query as bags of rows."""
 
 from __future__ import annotations
 
