@@ -58,12 +58,21 @@ def add_basket_flags(attributed: DataFrame) -> DataFrame:
 
 
 def _join_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
-    joined = lines.join(flags.withColumn("_has_coupon", F.lit(True)), "basket_id", "left")
-    return joined.select(
+    """Lines with the flags of their basket.  Lines without a basket take
+    false flags without entering the join, so when the join shuffles they do
+    not all land in the task of the null key."""
+    keyed = lines.where(F.col("basket_id").isNotNull())
+    joined = keyed.join(flags.withColumn("_has_coupon", F.lit(True)), "basket_id", "left").select(
         *[c for c in lines.columns],
         F.coalesce(F.col("_has_coupon"), F.lit(False)).alias("basket_with_disc"),
         F.coalesce(F.col("basket_with_camp"), F.lit(False)).alias("basket_with_camp"),
-    ).select(*schemas.FACT_COLUMNS)
+    )
+    loose = lines.where(F.col("basket_id").isNull()).select(
+        *[c for c in lines.columns],
+        F.lit(False).alias("basket_with_disc"),
+        F.lit(False).alias("basket_with_camp"),
+    )
+    return joined.unionByName(loose).select(*schemas.FACT_COLUMNS)
 
 
 # Most coupon baskets whose flags are broadcast to every task; beyond this the

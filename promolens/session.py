@@ -18,6 +18,39 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings for large clusters.  Shuffle partitions are sized so a partition
+# holds about 200 MB (for example 20,000 for 4 TB of shuffled data); adaptive
+# execution then coalesces small ones and splits skewed ones.  Scans cut files
+# into 256 MB splits.  Broadcasts the planner chooses on its own stay under
+# 64 MB; explicit broadcasts in this package are preceded by a row count.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app_name: str = "promolens", overrides: dict[str, str] | None = None) -> SparkSession:
+    """A session for a cluster with :data:`CLUSTER_SETTINGS` (plus overrides).
+
+    ``spark.checkpoint.dir`` must point at shared storage (set it in the
+    cluster configuration or pass it here).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(app_name: str = "promolens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings this package is tuned for.
 
