@@ -116,6 +116,11 @@ def household_campaign_exposure(spark: SparkSession, root: str) -> DataFrame:
     return kr.household_campaign_exposure(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
 
 
+def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_roi(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
+
+
 def coupon_code_usage(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
     return kr.coupon_code_usage(r.raw.coupon, r.raw.coupon_redempt)

@@ -393,6 +393,32 @@ def coupon_code_usage(coupon: DataFrame, coupon_redempt: DataFrame) -> DataFrame
     )
 
 
+def campaign_roi(fact: DataFrame, campaign_desc: DataFrame, campaign_table: DataFrame) -> DataFrame:
+    """Per campaign with both bounds: attributed sales, the coupon and match
+    discounts on attributed lines, the incremental spend of its targeted
+    households (during minus the equally long period before), and that
+    increment per dollar of discount (null when no discount was given)."""
+    costs = (
+        _attributed(fact)
+        .groupBy("campaign")
+        .agg(
+            money_sum("sales_value").alias("attributed_sales"),
+            abs_money_sum("coupon_disc").alias("coupon_discount"),
+            abs_money_sum("coupon_match_disc").alias("match_discount"),
+        )
+    )
+    increment = campaign_incremental_sales(fact, campaign_desc, campaign_table)
+    out = increment.join(costs, "campaign", "left").select(
+        "campaign",
+        zero_money(F.col("attributed_sales")).cast(MONEY).alias("attributed_sales"),
+        zero_money(F.col("coupon_discount")).cast(MONEY).alias("coupon_discount"),
+        zero_money(F.col("match_discount")).cast(MONEY).alias("match_discount"),
+        (F.col("during_sales") - F.col("before_sales")).cast(MONEY).alias("incremental_sales"),
+    )
+    cost = F.col("coupon_discount") + F.col("match_discount")
+    return out.withColumn("roi", ratio(F.col("incremental_sales"), F.when(cost > 0, cost)))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB dialect) over the raw tables.
 
@@ -534,3 +560,19 @@ SELECT codes.coupon_upc,
   (SELECT count(DISTINCT k.campaign) FROM coupon k WHERE k.coupon_upc = codes.coupon_upc) AS campaigns
 FROM codes
 """
+
+CAMPAIGN_ROI_SQL = f"""
+WITH {FACT_CTE}, inc AS ({CAMPAIGN_INCREMENTAL_SALES_SQL}),
+c AS (SELECT campaign,
+        CAST(sum(CAST(sales_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS attributed_sales,
+        CAST(sum(abs(CAST(coupon_disc AS DECIMAL(18,2)))) AS DECIMAL(18,2)) AS coupon_discount,
+        CAST(sum(abs(CAST(coupon_match_disc AS DECIMAL(18,2)))) AS DECIMAL(18,2)) AS match_discount
+      FROM fact WHERE campaign IS NOT NULL GROUP BY campaign)
+SELECT inc.campaign, coalesce(c.attributed_sales, 0) AS attributed_sales,
+       coalesce(c.coupon_discount, 0) AS coupon_discount, coalesce(c.match_discount, 0) AS match_discount,
+       CAST(inc.during_sales - inc.before_sales AS DECIMAL(18,2)) AS incremental_sales,
+       CASE WHEN coalesce(c.coupon_discount, 0) + coalesce(c.match_discount, 0) > 0 THEN
+         CAST(inc.during_sales - inc.before_sales AS DOUBLE)
+         / CAST(coalesce(c.coupon_discount, 0) + coalesce(c.match_discount, 0) AS DOUBLE) END AS roi
+FROM inc LEFT JOIN c USING (campaign)
+"""
