@@ -47,6 +47,13 @@ def drop_duplicate_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return first_per_key(df, key, order_cols), repeated_keys(df, key)
 
 
+def clean_table(df: DataFrame, key: str, unique: bool) -> DataFrame:
+    """One table under its key rule: null keys removed, then (with
+    ``unique``) one row per key."""
+    no_nulls = df.where(F.col(key).isNotNull())
+    return first_per_key(no_nulls, key, [c for c in df.columns if c != key]) if unique else no_nulls
+
+
 @dataclass(frozen=True)
 class CleanTables:
     """Cleaned tables and the audit of the rules that produced them."""
@@ -68,8 +75,7 @@ def apply_quality_rules(raw: dict[str, DataFrame], rules=schemas.QUALITY_RULES)
         if table not in raw:
             continue
         df = raw[table]
-        no_nulls = df.where(F.col(key).isNotNull())
-        out = drop_duplicate_keys(no_nulls, key)[0] if unique else no_nulls
+        out = clean_table(df, key, unique)
         # One grouped pass gives every count: rows per key value, null included.
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         stats = per_key.agg(

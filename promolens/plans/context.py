@@ -10,8 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens import schemas
 from promolens.operators.baskets import enriched_transactions
-from promolens.operators.quality import CleanTables, apply_quality_rules
+from promolens.operators.quality import CleanTables, apply_quality_rules, clean_table
 from promolens.sources.tables import RetailTables, load_tables
 
 
@@ -22,6 +23,7 @@ class Retail:
         self.raw = raw
         self.lo = lo
         self.hi = hi
+        self._clean_cache: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, lo: int = 1, hi: int = 714) -> "Retail":
@@ -32,7 +34,12 @@ class Retail:
         return apply_quality_rules(self.raw.as_dict())
 
     def clean(self, name: str) -> DataFrame:
-        return self.cleaned.tables[name]
+        """One cleaned table; only its own rule is planned."""
+        if name not in self._clean_cache:
+            raw = self.raw.as_dict()[name]
+            rule = next(((k, u) for t, k, u in schemas.QUALITY_RULES if t == name), None)
+            self._clean_cache[name] = clean_table(raw, *rule) if rule else raw
+        return self._clean_cache[name]
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -19,10 +19,32 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+# Tables large enough that every core should scan a share of them.
+FACT_TABLES = {"transaction_data"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer splits
+    than the session has cores (a few large row groups).
+
+    A fact scan on a cluster has thousands of splits and is returned as is;
+    the guard only matters for small inputs, where plans without a shuffle
+    (the enriched fact) would otherwise run in one or two tasks.  Filters and
+    column pruning still reach the scan below the exchange.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table under ``root`` (``<root>/<name>.parquet``), declared schema."""
     schema = schemas.RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name))
+    return spread_scan(df) if name in FACT_TABLES else df
 
 
 @dataclass(frozen=True)
