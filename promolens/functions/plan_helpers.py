@@ -106,3 +106,31 @@ def count_strictly_below(df: DataFrame, value_col: str, out_col: str, partitions
         .select(value_col, (F.col("_below_local") + F.col("_off")).cast("long").alias(out_col))
     )
     return df.join(below, value_col, "left")
+
+
+def count_strictly_below_by(
+    df: DataFrame, group_col: str, value_col: str, out_col: str, partitions: int = 64
+) -> DataFrame:
+    """Like :func:`count_strictly_below`, but counting only rows of the same
+    ``group_col`` (several rankings in one pass)."""
+    shared_dir(df.sparkSession)
+    hist = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(group_col, value_col)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    ranged = hist.repartitionByRange(partitions, group_col, value_col).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("_pid", group_col).agg(F.sum("_cnt").alias("_tot"))
+    # At most partitions x groups rows.
+    earlier = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).select(
+        "_pid", group_col, "_off"
+    )
+    local = Window.partitionBy("_pid", group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    below = (
+        ranged.withColumn("_below_local", F.coalesce(F.sum("_cnt").over(local), F.lit(0)))
+        .join(F.broadcast(offsets), ["_pid", group_col])
+        .select(group_col, value_col, (F.col("_below_local") + F.col("_off")).cast("long").alias(out_col))
+    )
+    return df.join(below, [group_col, value_col], "left")

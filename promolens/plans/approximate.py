@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.plans.coupon_reports import per_basket
+from promolens.session import shared_dir
 
 # Relative standard deviation of the distinct-count sketches; about three in
 # a thousand estimates exceed three times this.
@@ -96,26 +97,30 @@ def frequent_product_sets(lines: DataFrame, min_support: float = 0.01) -> DataFr
     non-null products.  Parallel FP-growth partitions the conditional
     databases by item, so no basket list is gathered in one place.
     """
-    baskets = (
-        lines.where(F.col("basket_id").isNotNull() & F.col("product_id").isNotNull())
+    shared_dir(lines.sparkSession)
+    # Every basket with its item set (empty when it has no product), built
+    # once and checkpointed: the basket count, the FP-growth input and its
+    # size all read it.
+    sets = (
+        lines.where(F.col("basket_id").isNotNull())
         .groupBy("basket_id")
         .agg(F.collect_set("product_id").alias("items"))
+        .checkpoint(eager=True)
     )
-    n_baskets = (
-        lines.where(F.col("basket_id").isNotNull()).agg(F.count_distinct("basket_id")).first()[0] or 0
-    )
+    n_baskets = sets.count()
+    empty = lines.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double")
     if n_baskets == 0:
-        return lines.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double")
-    # Baskets without any product still count in B; FP-growth sees only the
-    # others, so its support threshold is rescaled to the same basket count.
+        return empty
+    baskets = sets.where(F.size("items") > 0)
     with_items = baskets.count()
     min_count = max(1, math.ceil(Fraction(str(min_support)) * n_baskets))
-    empty = lines.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double")
     if min_count > with_items:
         return empty
     # FP-growth keeps sets with count >= ceil(minSupport * rows); this support
-    # makes that bound exactly min_count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / with_items).fit(baskets)
+    # makes that bound exactly min_count.  Mining parallelism follows the
+    # cluster rather than the partitions of the basket table.
+    parts = baskets.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / with_items, numPartitions=parts).fit(baskets)
     return (
         model.freqItemsets.where(F.col("freq") >= F.lit(min_count))
         .select(

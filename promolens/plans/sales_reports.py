@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import MONEY, cents, money_sum, ratio, zero_money
-from promolens.functions.plan_helpers import count_strictly_below, top_k_per_group
+from promolens.functions.plan_helpers import count_strictly_below_by, top_k_per_group
 from promolens.session import shared_dir
 from promolens.plans.coupon_reports import CLEAN_PRODUCT_SQL, FACT_CTE, per_basket, with_product
 
@@ -94,9 +94,22 @@ def household_rfm(fact: DataFrame, last_day: int = 714) -> DataFrame:
     shared_dir(fact.sparkSession)
     measures = measures.checkpoint(eager=True)
     n = measures.count()
-    ranked = count_strictly_below(measures.withColumn("_neg_recency", -F.col("recency_days")), "_neg_recency", "_wr")
-    ranked = count_strictly_below(ranked, "frequency", "_wf")
-    ranked = count_strictly_below(ranked, "monetary", "_wm")
+    # The three rankings in one pass: "worse" is a smaller value of -recency,
+    # frequency and monetary alike.
+    long = measures.select(
+        "household_key",
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("measure"), (-F.col("recency_days")).cast("decimal(38,2)").alias("value")),
+                F.struct(F.lit("f").alias("measure"), F.col("frequency").cast("decimal(38,2)").alias("value")),
+                F.struct(F.lit("m").alias("measure"), F.col("monetary").cast("decimal(38,2)").alias("value")),
+            )
+        ).alias("_m"),
+    ).select("household_key", "_m.measure", "_m.value")
+    worse = count_strictly_below_by(long, "measure", "value", "w").groupBy("household_key").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("w"))).alias(f"_w{m}") for m in ("r", "f", "m")]
+    )
+    ranked = measures.join(worse, "household_key", "left")
 
     def score(w: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / F.lit(max(n, 1)))).cast("int")
