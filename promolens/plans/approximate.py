@@ -58,7 +58,10 @@ def heavy_hitter_products(lines: DataFrame, threshold: float = 0.01) -> DataFram
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     # One scalar from the already aggregated counts.
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("product_id").isNotNull() & (F.col("n") >= F.lit(threshold * total))).select(
+    # share >= threshold, compared exactly in integers: n * den >= num * total.
+    frac = Fraction(str(threshold))
+    at_least = F.col("n") * F.lit(frac.denominator) >= F.lit(frac.numerator * total)
+    return counts.where(F.col("product_id").isNotNull() & at_least).select(
         "product_id", (F.col("n") / F.lit(max(total, 1))).alias("share_est")
     )
 
