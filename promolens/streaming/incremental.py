@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from promolens import schemas
@@ -63,7 +64,16 @@ def _values(df: DataFrame, column: str) -> list:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A store read with its schema; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+COUPON_LINE_SCHEMA = T.StructType(schemas.TRANSACTION_DATA.fields + [T.StructField("campaign", T.StringType())])
+COUPON_BASKET_SCHEMA = "basket_id string, basket_with_camp boolean"
+BASKET_DAY_SCHEMA = "basket_id string, day int, bucket int"
 
 
 class _Stores:
@@ -78,7 +88,8 @@ class EnrichedFactStream:
     """Keeps the enriched fact for days [lo, hi] current as lines stream in.
 
     Stores under ``root``: ``lines`` (window lines by day and batch),
-    ``coupon_lines`` (attributed coupon lines by batch), ``basket_days``
+    ``coupon_lines`` (attributed coupon lines by day and batch),
+    ``coupon_baskets`` (per-basket flags of each batch's coupon lines), ``basket_days``
     (distinct basket and day pairs by basket bucket and batch) and ``fact``
     (the result, by day).  Campaign tables are read whole; the campaign
     description must be cleaned.
@@ -121,8 +132,16 @@ class EnrichedFactStream:
         try:
             tagged = lines.withColumn(BATCH, F.lit(batch_id))
             overwrite_partitions(tagged, self.stores.path("lines"), ["day", BATCH])
-            attributed = self.attribute(lines).withColumn(BATCH, F.lit(batch_id))
-            overwrite_partitions(attributed, self.stores.path("coupon_lines"), [BATCH])
+            attributed = self.attribute(lines).withColumn(BATCH, F.lit(batch_id)).persist()
+            overwrite_partitions(attributed, self.stores.path("coupon_lines"), ["day", BATCH])
+            # Compact per-basket flags of this batch's coupon lines; recomputes
+            # read these instead of every stored coupon line.
+            overwrite_partitions(
+                coupon_basket_flags(attributed).withColumn(BATCH, F.lit(batch_id)),
+                self.stores.path("coupon_baskets"),
+                [BATCH],
+            )
+            attributed.unpersist()
             pairs = (
                 lines.where(F.col("basket_id").isNotNull())
                 .select("basket_id", "day")
@@ -142,7 +161,9 @@ class EnrichedFactStream:
             )
             buckets = _values(new_coupon_baskets, "bucket")
             if buckets:
-                index = spark.read.parquet(self.stores.path("basket_days")).where(F.col("bucket").isin(buckets))
+                index = _read(spark, self.stores.path("basket_days"), BASKET_DAY_SCHEMA).where(
+                    F.col("bucket").isin(buckets)
+                )
                 days |= set(_values(index.join(new_coupon_baskets, ["basket_id", "bucket"], "left_semi"), "day"))
             if days:
                 self._recompute(sorted(days))
@@ -153,11 +174,19 @@ class EnrichedFactStream:
         spark = self.spark
         day_filter = F.col("day").isin(days)
         stored = _read(spark, self.stores.path("lines"), schemas.TRANSACTION_DATA).where(day_filter)
-        coupons = spark.read.parquet(self.stores.path("coupon_lines")).select(*schemas.LINE_COLUMNS, "campaign")
+        coupon_days = (
+            _read(spark, self.stores.path("coupon_lines"), COUPON_LINE_SCHEMA)
+            .where(day_filter)
+            .select(*schemas.LINE_COLUMNS, "campaign")
+        )
         plain = stored.where(~is_coupon_line("coupon_disc")).withColumn("campaign", F.lit(None).cast("string"))
-        coupon_days = coupons.where(day_filter)
         baskets = stored.where(F.col("basket_id").isNotNull()).select("basket_id").distinct()
-        flags = coupon_basket_flags(coupons.join(baskets, "basket_id", "left_semi"))
+        flags = (
+            _read(spark, self.stores.path("coupon_baskets"), COUPON_BASKET_SCHEMA)
+            .join(baskets, "basket_id", "left_semi")
+            .groupBy("basket_id")
+            .agg(F.bool_or("basket_with_camp").alias("basket_with_camp"))
+        )
         fact = _join_flags(coupon_days.unionByName(plain.select(*schemas.LINE_COLUMNS, "campaign")), flags)
         overwrite_partitions(fact, self.fact_path, ["day"])
 
@@ -263,7 +292,9 @@ class CampaignSalesStream:
             overwrite_partitions(attributed.withColumn(BATCH, F.lit(batch_id)), self.stores.path("attributed"), [BATCH])
             campaigns = _values(attributed, "campaign")
             if campaigns:
-                stored = self.spark.read.parquet(self.stores.path("attributed")).where(F.col("campaign").isin(campaigns))
+                stored = _read(self.spark, self.stores.path("attributed"), COUPON_LINE_SCHEMA).where(
+                    F.col("campaign").isin(campaigns)
+                )
                 overwrite_partitions(campaign_sales(stored), self.stores.path("campaigns"), ["campaign"])
         finally:
             attributed.unpersist()
