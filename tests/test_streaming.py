@@ -82,3 +82,15 @@ def test_kpi_and_campaign_streams_match_batch(spark, small_root, split_source):
     sales = CampaignSalesStream(spark, f"{work}/campaigns", fact)
     sales.start(line_stream(spark, src, 2), f"{work}/ck2").awaitTermination()
     oracle.assert_same_bag(sales.result(), oracle.duck(small_root), sj.STREAMING_CAMPAIGN_SALES_SQL)
+
+
+def test_fact_stream_batch_without_coupon_lines(spark, small_root):
+    work = tempfile.mkdtemp(prefix="stream-plain-")
+    r = Retail.load(spark, small_root)
+    plain = r.raw.transaction_data.where("coupon_disc = 0 AND day < 100")
+    plain.coalesce(1).write.parquet(f"{work}/in")
+    stream = EnrichedFactStream(spark, f"{work}/state", r.clean("campaign_desc"), r.clean("campaign_table"), r.raw.coupon)
+    stream.start(line_stream(spark, f"{work}/in", 1), f"{work}/ck").awaitTermination()
+    out = stream.result()
+    assert out.count() == plain.count()
+    assert out.where("basket_with_disc OR basket_with_camp OR campaign IS NOT NULL").count() == 0
