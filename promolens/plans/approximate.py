@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.plans.coupon_reports import per_basket
-from promolens.session import shared_dir
+from promolens.session import default_parallelism, shared_dir
 
 # Relative standard deviation of the distinct-count sketches; about three in
 # a thousand estimates exceed three times this.
@@ -122,7 +122,7 @@ def frequent_product_sets(lines: DataFrame, min_support: float = 0.01) -> DataFr
     # FP-growth keeps sets with count >= ceil(minSupport * rows); this support
     # makes that bound exactly min_count.  Mining parallelism follows the
     # cluster rather than the partitions of the basket table.
-    parts = baskets.sparkSession.sparkContext.defaultParallelism
+    parts = default_parallelism(baskets.sparkSession)
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / with_items, numPartitions=parts).fit(baskets)
     return (
         model.freqItemsets.where(F.col("freq") >= F.lit(min_count))

@@ -79,6 +79,14 @@ def _is_local(spark: SparkSession) -> bool:
     return str(master).startswith("local")
 
 
+def default_parallelism(spark: SparkSession, fallback: int = 200) -> int:
+    """Cores available to the session (task slots across executors)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", str(fallback)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if needed.
 
