@@ -13,21 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens import schemas
 from promolens.operators.baskets import enriched_transactions
 from promolens.operators.quality import CleanTables, apply_quality_rules, clean_table
+from promolens.sources.published import read_fact_window
 from promolens.sources.tables import RetailTables, load_tables
 
 
 class Retail:
     """Raw, cleaned and enriched views of one retail data set."""
 
-    def __init__(self, raw: RetailTables, lo: int = 1, hi: int = 714):
+    def __init__(self, raw: RetailTables, lo: int = 1, hi: int = 714, published_fact: str | None = None):
         self.raw = raw
         self.lo = lo
         self.hi = hi
+        self.published_fact = published_fact
         self._clean_cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, lo: int = 1, hi: int = 714) -> "Retail":
-        return cls(load_tables(spark, root), lo, hi)
+    def load(
+        cls, spark: SparkSession, root: str, lo: int = 1, hi: int = 714, published_fact: str | None = None
+    ) -> "Retail":
+        """Tables under ``root``.  With ``published_fact`` (the folder of the
+        day-partitioned fact written by the daily job) reports read the fact
+        for [lo, hi] from there, touching only those days, instead of
+        attributing the purchase lines again."""
+        return cls(load_tables(spark, root), lo, hi, published_fact)
 
     @cached_property
     def cleaned(self) -> CleanTables:
@@ -43,7 +51,11 @@ class Retail:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The enriched fact over the window, built from the cleaned campaigns."""
+        """The enriched fact over the window, built from the cleaned campaigns
+        (or read from the published fact when one was given)."""
+        if self.published_fact:
+            spark = self.raw.transaction_data.sparkSession
+            return read_fact_window(spark, self.published_fact, self.lo, self.hi)
         return enriched_transactions(
             self.raw.transaction_data,
             self.clean("campaign_desc"),

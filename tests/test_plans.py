@@ -37,3 +37,16 @@ def test_reports_prune_columns(spark, small_root):
     assert "CartesianProduct" not in plan
     fact_scan = Retail.load(spark, small_root).raw.transaction_data.select("basket_id")
     assert "ReadSchema: struct<basket_id:string>" in plan_of(fact_scan)
+
+
+def test_reports_on_published_fact_equal_recomputed(spark, small_root):
+    from promolens.plans import coupon_reports
+
+    prod = tempfile.mkdtemp(prefix="plan-published-")
+    run_window_etl(spark, small_root, prod, 1, 714, "published_zone")
+    fresh = coupon_reports.basket_value_by_coupon(Retail.load(spark, small_root).fact).collect()
+    stored = Retail.load(spark, small_root, published_fact=f"{prod}/transaction_data").fact
+    assert sorted(coupon_reports.basket_value_by_coupon(stored).collect()) == sorted(fresh)
+    for table in [t.name for t in spark.catalog.listTables("published_zone")]:
+        spark.sql(f"DROP TABLE IF EXISTS published_zone.{table}")
+    spark.sql("DROP DATABASE IF EXISTS published_zone")
