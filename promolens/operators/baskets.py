@@ -7,9 +7,10 @@ attributed to a campaign.  Both are never null and a null basket gives false.
 Flags come from the coupon lines alone: only baskets with a coupon line can
 carry either flag, so the per-basket table is a few percent of the baskets.
 It is aggregated map-side (a basket of any size collapses to one row per
-task) and joined to the lines by ``basket_id``.  When it is small the join
-broadcasts it and the purchase lines are never shuffled; when it is not,
-adaptive execution splits skewed basket partitions of the line side.
+task) and joined to the lines by ``basket_id``.  When a bounded count proves
+it small the join broadcasts it and the purchase lines are never shuffled;
+when it is not, adaptive execution splits skewed basket partitions of the
+line side.  Lines without a basket never enter the join.
 """
 
 from __future__ import annotations
@@ -54,10 +55,10 @@ def basket_flags(attributed: DataFrame) -> DataFrame:
 def add_basket_flags(attributed: DataFrame) -> DataFrame:
     """Attributed lines with both basket flags appended, fact column order."""
     flags = coupon_basket_flags(attributed)
-    return _join_flags(attributed, flags)
+    return join_basket_flags(attributed, flags)
 
 
-def _join_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
+def join_basket_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
     """Lines with the flags of their basket.  Lines without a basket take
     false flags without entering the join, so when the join shuffles they do
     not all land in the task of the null key."""
@@ -109,7 +110,7 @@ def enriched_transactions(
     )
     flags = broadcast_if_small(coupon_basket_flags(attributed_coupon), FLAG_BROADCAST_ROWS)
     plain = lines.where(~mask).withColumn("campaign", F.lit(None).cast("string"))
-    return _join_flags(attributed_coupon.unionByName(plain.select(*line_cols, "campaign")), flags)
+    return join_basket_flags(attributed_coupon.unionByName(plain.select(*line_cols, "campaign")), flags)
 
 
 # Check SQL (DuckDB dialect): flags as correlated EXISTS over the

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promolens import schemas
 from promolens.functions.columns import MONEY, abs_money_sum, is_coupon_line, money_sum, zero_money
-from promolens.operators.baskets import _join_flags, coupon_basket_flags
+from promolens.operators.baskets import coupon_basket_flags, join_basket_flags
 from promolens.operators.campaigns import KEYS, campaign_matches
 
 BATCH = "batch_id"
@@ -187,7 +187,7 @@ class EnrichedFactStream:
             .groupBy("basket_id")
             .agg(F.bool_or("basket_with_camp").alias("basket_with_camp"))
         )
-        fact = _join_flags(coupon_days.unionByName(plain.select(*schemas.LINE_COLUMNS, "campaign")), flags)
+        fact = join_basket_flags(coupon_days.unionByName(plain.select(*schemas.LINE_COLUMNS, "campaign")), flags)
         overwrite_partitions(fact, self.fact_path, ["day"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
