@@ -121,6 +121,11 @@ def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
     return kr.campaign_roi(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"))
 
 
+def campaign_redemption_funnel(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return kr.campaign_redemption_funnel(r.fact, r.clean("campaign_desc"), r.clean("campaign_table"), r.raw.coupon)
+
+
 def coupon_code_usage(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
     return kr.coupon_code_usage(r.raw.coupon, r.raw.coupon_redempt)

@@ -419,6 +419,61 @@ def campaign_roi(fact: DataFrame, campaign_desc: DataFrame, campaign_table: Data
     return out.withColumn("roi", ratio(F.col("incremental_sales"), F.when(cost > 0, cost)))
 
 
+def campaign_redemption_funnel(
+    fact: DataFrame, campaign_desc: DataFrame, campaign_table: DataFrame, coupon: DataFrame
+) -> DataFrame:
+    """Per campaign with both bounds: targeted households, those that shopped
+    during it, those that bought a product its coupons cover during it, and
+    those with a line attributed to it, with the rate of each step."""
+    iv = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
+    targets = _targets(campaign_table).join(iv, "campaign")
+    shoppers = (
+        targets.join(_household_days(fact), "household_key")
+        .where(F.exists("days", lambda d: (d >= F.col("lo")) & (d <= F.col("hi"))))
+        .groupBy("campaign")
+        .agg(F.count(F.lit(1)).alias("shoppers"))
+    )
+    bought = (
+        fact.where(F.col("household_key").isNotNull() & F.col("product_id").isNotNull())
+        .select("household_key", "product_id", "day")
+        .distinct()
+    )
+    offered = coupon.where(F.col("product_id").isNotNull() & F.col("campaign").isNotNull()).select(
+        "product_id", "campaign"
+    ).distinct()
+    offer_buyers = (
+        bought.join(offered, "product_id")
+        .join(targets, ["household_key", "campaign"])
+        .where(F.col("day").between(F.col("lo"), F.col("hi")))
+        .select("campaign", "household_key")
+        .distinct()
+        .groupBy("campaign")
+        .agg(F.count(F.lit(1)).alias("offer_buyers"))
+    )
+    redeemers = (
+        _attributed(fact)
+        .where(F.col("household_key").isNotNull())
+        .groupBy("campaign")
+        .agg(F.count_distinct("household_key").alias("redeemers"))
+    )
+    targeted = targets.groupBy("campaign").agg(F.count(F.lit(1)).alias("targeted"))
+    counts = ["targeted", "shoppers", "offer_buyers", "redeemers"]
+    out = (
+        iv.select("campaign")
+        .join(targeted, "campaign", "left")
+        .join(shoppers, "campaign", "left")
+        .join(offer_buyers, "campaign", "left")
+        .join(redeemers, "campaign", "left")
+        .select("campaign", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    )
+    return out.select(
+        "*",
+        ratio(F.col("shoppers"), F.col("targeted")).alias("shopper_rate"),
+        ratio(F.col("offer_buyers"), F.col("shoppers")).alias("offer_rate"),
+        ratio(F.col("redeemers"), F.col("offer_buyers")).alias("redemption_rate"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB dialect) over the raw tables.
 
@@ -576,3 +631,24 @@ SELECT inc.campaign, coalesce(c.attributed_sales, 0) AS attributed_sales,
          / CAST(coalesce(c.coupon_discount, 0) + coalesce(c.match_discount, 0) AS DOUBLE) END AS roi
 FROM inc LEFT JOIN c USING (campaign)
 """
+
+CAMPAIGN_REDEMPTION_FUNNEL_SQL = f"""
+WITH {FACT_CTE}, iv AS ({CAMPAIGN_INTERVALS_SQL}),
+t AS (SELECT DISTINCT household_key, campaign FROM campaign_table
+      WHERE household_key IS NOT NULL AND campaign IS NOT NULL),
+c AS (SELECT iv.campaign,
+  (SELECT count(*) FROM t WHERE t.campaign = iv.campaign) AS targeted,
+  (SELECT count(*) FROM t WHERE t.campaign = iv.campaign AND EXISTS (
+     SELECT 1 FROM fact f WHERE f.household_key = t.household_key AND f.day BETWEEN iv.lo AND iv.hi)) AS shoppers,
+  (SELECT count(*) FROM t WHERE t.campaign = iv.campaign AND EXISTS (
+     SELECT 1 FROM fact f WHERE f.household_key = t.household_key AND f.day BETWEEN iv.lo AND iv.hi
+       AND EXISTS (SELECT 1 FROM coupon k WHERE k.product_id = f.product_id AND k.campaign = iv.campaign)))
+    AS offer_buyers,
+  (SELECT count(DISTINCT f.household_key) FROM fact f WHERE f.campaign = iv.campaign) AS redeemers
+  FROM iv)
+SELECT campaign, targeted, shoppers, offer_buyers, redeemers,
+  CASE WHEN targeted = 0 THEN NULL ELSE shoppers::DOUBLE / targeted END AS shopper_rate,
+  CASE WHEN shoppers = 0 THEN NULL ELSE offer_buyers::DOUBLE / shoppers END AS offer_rate,
+  CASE WHEN offer_buyers = 0 THEN NULL ELSE redeemers::DOUBLE / offer_buyers END AS redemption_rate
+FROM c
+"""
