@@ -207,3 +207,10 @@ def test_overlap_components_match_brute_force(spark, small_root):
         groups.setdefault(find(c), []).append(c)
     expected = {c: (min(g), len(g)) for g in groups.values() for c in g}
     assert comps == expected
+
+
+def test_redemption_funnel_narrows(spark, odd_root):
+    from promolens.jobs import reports
+
+    for r in reports.campaign_redemption_funnel(spark, odd_root).collect():
+        assert r.targeted >= r.shoppers >= r.offer_buyers >= r.redeemers >= 0
