@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm import decontamination, mixing, quality_rules, simhash
+from promolens.llm import decontamination, line_templates, mixing, quality_rules, simhash
 from promolens.llm.common import table
 
 
@@ -15,6 +15,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that recur from earlier ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
+    kept = line_templates.without_recurring_lines(docs.withColumn("n_chars", F.length("text")))
+    return kept.select("doc_id", "n_lines", "n_chars", "text")
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words and items that each document shares with the benchmark."""
     docs = table(spark, root, "documents").select("doc_id", "text")
