@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm import decontamination, line_templates, mixing, quality_rules, simhash
+from promolens.llm import (
+    decontamination, language, line_templates, mixing, page_text, quality_model, quality_rules, simhash, url_rules,
+)
 from promolens.llm.common import table
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is by a classifier that was given no labels."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return quality_model.score_quality(docs).select("doc_id", "likelihood", "score", "kept")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from each document."""
     mix = mixing.mix_sources(table(spark, root, "documents"))
@@ -35,6 +43,33 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    texts = page_text.main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+URL_RULES = [
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which rule decides on each page's address, and how."""
+    words = [(word, url_rules.BLOCK) for word in url_rules.BLOCKED_WORDS]
+    rules = spark.createDataFrame([*URL_RULES, *words], "rule string, verdict string")
+    judged = url_rules.judge_urls(table(spark, root, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document; a quarter of them is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    network = language.train(docs.filter("NOT held_out"))
+    return language.identify(docs.drop("lang"), network).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of each document and its group of near duplicates."""
     groups = simhash.near_duplicates(table(spark, root, "documents"))

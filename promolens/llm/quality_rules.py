@@ -53,6 +53,11 @@ def _traits(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[c.split()[0] for c in _TRAITS.split(", ")])
 
 
+def text_traits(text: Column) -> Column:
+    """Counts of a text's words, lines and characters, as one struct."""
+    return F.pandas_udf(_traits, _TRAITS)(text.cast("binary"))
+
+
 def false_rejection_bound(rejected: int, good: int, doubt: float) -> float:
     """The exact (Clopper-Pearson) upper bound on a share of which ``rejected`` of ``good`` were seen."""
     if rejected >= good:
@@ -102,7 +107,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     A null text has no words; a null stratum is a stratum; without labels
     nothing but the base rules rejects.
     """
-    measured = docs.select(F.struct(*docs.columns).alias("doc"), F.pandas_udf(_traits, _TRAITS)(F.col("text").cast("binary")).alias("t"))
+    measured = docs.select(F.struct(*docs.columns).alias("doc"), text_traits(F.col("text")).alias("t"))
     measured = measured.select("doc", "t.*", F.coalesce(F.col(f"doc.{stratum}"), F.lit("\0")).alias("_stratum"))
     whole = {"n_symbols": "word_chars", "n_capitals": "word_chars", "n_dup_lines": "n_lines", "n_repeat_words": "n_words"}
     worst = F.greatest(*(F.col(c) / F.greatest(F.col(whole[c]), F.lit(1)) / most for c, most in SUSPECT.items()))
