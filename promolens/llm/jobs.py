@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm import (
-    decontamination, language, line_templates, mixing, page_text, quality_model, quality_rules, simhash, url_rules,
+    decontamination, language, line_templates, mixing, page_text, quality_model, quality_rules, repeated_text, simhash,
+    url_rules,
 )
 from promolens.llm.common import table
 
@@ -30,6 +31,16 @@ def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_chars", "text")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses if every passage of 200 bytes that occurs twice is removed."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["first"])
+    return repeated_text.without_repeats(docs).select(
+        "doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words and items that each document shares with the benchmark."""
     docs = table(spark, root, "documents").select("doc_id", "text")
