@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from promolens.llm.common import lookup, stored
 from promolens.llm.suffixes import sorted_suffixes
 
-LANDMARK = 64
+LANDMARK = 32
 # Bytes of a text that are cut at once, and bytes of different pieces in a shard.
 CUT_BYTES = 1 << 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # A landmark with more different pieces is left to a count of its passages.
 MOST_KINDS = 2000
 
@@ -80,7 +80,7 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
                 yield pd.DataFrame({"doc": doc, "start": start, "n": n, "landmark": landmark, "content": content})
 
     long_enough = docs.filter(F.length("text") >= length)
-    return long_enough.mapInPandas(cut, "doc long, start int, n int, landmark long, content long")
+    return long_enough.mapInPandas(cut, "doc long, start int, n short, landmark long, content long")
 
 
 def repeated_in_shard(texts: list[bytes], copies: np.ndarray, length: int) -> list[list[int]]:
@@ -132,7 +132,8 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     ``starts`` lists (first, last) ranges of places from 0.
     """
     spark = docs.sparkSession
-    pieces = stored(_pieces(docs, length).withColumn("kind", F.xxhash64("landmark", "content")), "pieces")
+    kind = F.xxhash64("landmark", "content").alias("kind")
+    pieces = stored(_pieces(docs, length).select("doc", "start", "n", "landmark", kind), "pieces")
     kinds = stored(
         pieces.groupBy("kind").agg(
             F.count("*").alias("copies"), F.first("landmark").alias("landmark"), F.min(F.struct("doc", "start", "n")).alias("where"),

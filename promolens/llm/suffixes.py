@@ -15,41 +15,47 @@ import numpy as np
 
 # Tuples that a queue's run may hold in memory; longer runs are mapped files.
 RUN_IN_MEMORY = 1 << 20
-_TUPLE = np.dtype([("key", "i8"), ("at", "i8"), ("lcp", "i2")])
 
 
 class SuffixQueue:
-    """Tuples in the order of their keys; among equal keys, first in is first out."""
+    """Tuples (key, place, shared prefix) in the order of their keys; among equal keys, first in is first out.
+
+    A tuple is a column of a run, an array with three rows that is sorted by key.
+    """
 
     def __init__(self):
         self.runs: list[np.ndarray] = []  # the oldest first
 
-    def push(self, tuples: np.ndarray) -> None:
-        run = tuples[np.argsort(tuples["key"], kind="stable")]
-        while self.runs and len(self.runs[-1]) <= 2 * len(run):
-            both = np.concatenate([self.runs.pop(), run])
-            run = both[np.argsort(both["key"], kind="stable")]
-        if len(run) > RUN_IN_MEMORY:
+    def push(self, run: np.ndarray) -> None:
+        while self.runs and self.runs[-1].shape[1] <= 2 * run.shape[1]:
+            both = np.concatenate([self.runs.pop(), run], axis=1)
+            run = both.take(_order(both[0]), axis=1)
+        if run.shape[1] > RUN_IN_MEMORY:
             with tempfile.TemporaryFile() as file:
-                mapped = np.memmap(file, _TUPLE, "w+", shape=run.shape)
+                mapped = np.memmap(file, run.dtype, "w+", shape=run.shape)
             mapped[:] = run
             run = mapped
-        if len(run):
-            self.runs.append(run)
+        self.runs.append(run)
 
     def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The first ``n`` tuples, which stay in the queue, and the run that each is from."""
-        heads = [run[:n] for run in self.runs]
-        if not heads:
-            return np.empty(0, _TUPLE), np.empty(0, np.int64)
-        both = np.concatenate(heads)
-        order = np.argsort(both["key"], kind="stable")[:n]
-        return both[order], np.repeat(np.arange(len(heads)), [len(h) for h in heads])[order]
+        if not self.runs:
+            return np.empty((3, 0), np.int32), np.empty(0, np.int64)
+        heads = [run[:, :n] for run in self.runs]
+        both = np.concatenate(heads, axis=1)
+        order = _order(both[0])[:n]
+        return both.take(order, axis=1), np.repeat(np.arange(len(heads)), [h.shape[1] for h in heads])[order]
 
     def drop(self, runs: np.ndarray) -> None:
         """Take away the first tuples, given the runs that they are from."""
         taken = np.bincount(runs, minlength=len(self.runs))
-        self.runs = [run[n:] for run, n in zip(self.runs, taken) if n < len(run)]
+        self.runs = [run[:, n:] for run, n in zip(self.runs, taken) if n < run.shape[1]]
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """A stable order; keys that span little are sorted by their digits, which is much faster."""
+    least = keys.min(initial=0)
+    return np.argsort((keys - least).astype(np.uint16) if keys.max(initial=0) - least < 1 << 16 else keys, kind="stable")
 
 
 class _Minima:
@@ -62,12 +68,12 @@ class _Minima:
     def between(self, values: np.ndarray, base: int, after: np.ndarray, upto: np.ndarray) -> np.ndarray:
         """Minimum over the places (after, upto]; ``values`` are those from place ``base`` on."""
         start, end = np.maximum(after + 1 - base, 0), upto - base + 1
-        level = np.frexp(end - start)[1] - 1
-        out, table = np.empty(len(after), values.dtype), values
-        for k in range(int(level.max(initial=-1)) + 1):
-            some = level == k
-            out[some] = np.minimum(table[start[some]], table[end[some] - (1 << k)])
-            table = np.minimum(table[:-(1 << k)], table[1 << k:]) if len(table) > 1 << k else table
+        level = np.frexp((end - start).astype(np.float32))[1] - 1
+        table = np.empty((int(level.max()) + 1, len(values)), np.int16)  # row k: minima of 2**k values
+        table[0] = values
+        for k in range(1, len(table)):
+            np.minimum(table[k - 1, :-(1 << k - 1)], table[k - 1, 1 << k - 1:], out=table[k, :-(1 << k - 1)])
+        out = np.minimum(table[level, start], table[level, end - (1 << level)])
         earlier = after + 1 < base
         out[earlier] = np.minimum(out[earlier], np.searchsorted(self.last, after[earlier], side="right"))
         return out
@@ -118,25 +124,27 @@ def _induced(
     before, and which are seeds.
     """
     queue, minima = SuffixQueue(), _Minima(most)
+    key, seeds, shared = key.astype(np.int32), seeds.astype(np.int32), shared.astype(np.int32)
     seed_keys = 2 * key[text[seeds]] + 1  # after the induced ones with the same first symbol
-    latest = np.full(len(key), -1)  # by symbol, the last place that gave a suffix starting with it
+    never = np.iinfo(np.int32).max
+    gift = np.append(never, np.where(wanted, 2 * key[text], never)[:-1]).astype(np.int32)  # key of the suffix one longer
+    latest = np.full(len(key), -1)  # by key, the last place that gave a suffix
     out, done, used, n = [], 0, 0, 1024
     before_at, before_key = -1, -2
     while True:
         waiting, runs = queue.first(n)
         some = slice(used, used + n)
-        keys = np.concatenate([waiting["key"], seed_keys[some]])
+        keys = np.concatenate([waiting[0], seed_keys[some]])
         if not len(keys):
             break
-        order = np.argsort(keys, kind="stable")[:n]
-        keys, at = keys[order], np.concatenate([waiting["at"], seeds[some]])[order]
-        lcp = np.concatenate([waiting["lcp"], shared[some]])[order].astype(np.int64)
-        gives = (at > 0) & wanted[at - 1]
-        given = np.where(gives, 2 * key[text[at - 1]], np.iinfo(np.int64).max)
+        order = _order(keys)[:n]
+        keys, at = keys[order], np.concatenate([waiting[1], seeds[some]])[order]
+        lcp = np.concatenate([waiting[2], shared[some]])[order]
+        given = gift[at]
         # Stop before anything that a suffix given by this batch would precede.
         late = np.flatnonzero(np.minimum.accumulate(given)[:-1] < keys[1:])
         end = late[0] + 1 if len(late) else len(keys)
-        keys, at, lcp, gives, given = keys[:end], at[:end], lcp[:end], gives[:end], given[:end]
+        keys, at, lcp, given = keys[:end], at[:end], lcp[:end], given[:end]
         is_seed = (keys & 1).astype(bool)
         previous_key, previous_at = np.append(before_key, keys[:-1]), np.append(before_at, at[:-1])
         lcp[keys >> 1 != previous_key >> 1] = 0
@@ -146,17 +154,15 @@ def _induced(
         used += int(is_seed.sum())
         queue.drop(runs[:end - int(is_seed.sum())])
 
-        giving = np.flatnonzero(gives)
+        giving = np.flatnonzero(given != never)
         if len(giving):
-            giving = giving[np.argsort(given[giving], kind="stable")]
-            symbol, place = text[at[giving] - 1], giving + done
+            giving = giving[_order(given[giving])]
+            symbol, place = given[giving] >> 1, giving + done
             first = np.append(True, symbol[1:] != symbol[:-1])
             after = np.where(first, latest[symbol], np.append(-1, place[:-1]))
             latest[symbol[np.append(first[1:], True)]] = place[np.append(first[1:], True)]
-            tuples = np.empty(len(giving), _TUPLE)
-            tuples["key"], tuples["at"] = given[giving], at[giving] - 1
-            tuples["lcp"] = np.minimum(1 + minima.between(lcp, done, after, place), most)
-            queue.push(tuples)
+            prefix = np.minimum(1 + minima.between(lcp, done, after, place), most)
+            queue.push(np.stack([given[giving], at[giving] - 1, prefix]).astype(np.int32))
         minima.add(lcp, done)
         out.append((at, lcp.astype(np.int16), is_seed))
         done += end
@@ -168,7 +174,7 @@ def sorted_suffixes(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray
     """The starts of all suffixes of ``text`` in order, and the prefix each shares with the one before.
 
     Symbols are integers from 0; the last one must be 0 and occur only there.
-    Shared prefixes are counted up to ``most``.
+    Shared prefixes are counted up to ``most``.  A text has fewer than 2**30 symbols.
     """
     n = len(text)
     if n == 1:
