@@ -24,16 +24,16 @@ LEADING_WORDS = 3
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     """``doc, doc_id, at, line, leaf, exact`` for each line of enough words."""
-    line = F.trim(F.translate(F.col("line"), "\t\x0b\x0c\r", "    "))
-    n_words = 1 + F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", FIELD)).otherwise(F.col("line"))
+    text, line = F.col("text"), F.col("line")
+    spaced = F.when(text.rlike("[\t\x0b\x0c\r]"), F.translate(text, "\t\x0b\x0c\r", "    ")).otherwise(text)
+    single = F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)
+    n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", FIELD)).otherwise(line)
     return (
-        docs.select(_row(), "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("line", line)
-        .withColumn("line", F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line")))
-        .filter(n_words >= least_words)
-        .withColumn("n_words", n_words)
-        .withColumn("line", masked)
+        docs.select(_row(), "doc_id", F.posexplode(F.split(spaced, "\n")).alias("at", "line"))
+        .select("doc", "doc_id", "at", F.trim(single).alias("line"))
+        .filter(F.substring_index("line", " ", least_words - 1) != line)
+        .select("doc", "doc_id", "at", masked.alias("line"), n_words.alias("n_words"))
         .select(
             "doc", "doc_id", "at", "line",
             F.xxhash64("n_words", F.substring_index("line", " ", LEADING_WORDS)).alias("leaf"),
@@ -52,8 +52,11 @@ def _instances(lines: DataFrame, variants: DataFrame, least_alike: float) -> Dat
     ``variants`` counts the different lines of each leaf; only leaves with
     more than one of them are looked at word by word.
     """
-    mixed = variants.groupBy("leaf").agg(F.count("*").alias("different")).filter("different > 1").select("leaf")
-    texts = lines.select("leaf", "exact", "line").join(mixed, "leaf", "left_semi").groupBy("leaf", "exact").agg(F.first("line").alias("line"))
+    leaves = stored(variants.groupBy("leaf").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("mixed")), "leaves")
+    texts = (
+        lookup(lines.select("leaf", "exact", "line"), leaves, "leaf", "n", F.col("exact"))
+        .filter("mixed").groupBy("leaf", "exact").agg(F.first("line").alias("line"))
+    )
     words = stored(texts.select("leaf", "exact", F.posexplode(F.split("line", " ")).alias("place", "word")), "words")
     common = (
         words.groupBy("leaf", "place", "word").count()
@@ -77,8 +80,8 @@ def recurring_lines(docs: DataFrame, least_words: int = 5, least_alike: float =
     recur by chance and are never listed; neither are those of a document
     without an id.
     """
-    lines = _lines(docs.select("doc_id", "text"), least_words)
-    placed = stored(lines.drop("line"), "lines")
+    lines = stored(_lines(docs.select("doc_id", "text"), least_words), "lines")
+    placed = lines.drop("line")
     variants = stored(placed.groupBy("leaf", "exact").agg(F.count("*").alias("n")), "variants")
     instances = stored(_instances(lines, variants, least_alike), "instances")
     named = stored(
