@@ -11,21 +11,21 @@ from promolens.plans.context import Retail
 
 
 def basket_value_by_coupon(spark: SparkSession, root: str) -> DataFrame:
-    return cr.basket_value_by_coupon(Retail.load(spark, root).fact)
+    return cr.basket_value_by_coupon(Retail.load(spark, root).coupon_flagged)
 
 
 def coupon_basket_share(spark: SparkSession, root: str) -> DataFrame:
-    return cr.coupon_basket_share(Retail.load(spark, root).fact)
+    return cr.coupon_basket_share(Retail.load(spark, root).coupon_flagged)
 
 
 def department_coupon_lift(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return cr.department_coupon_lift(r.fact, r.clean("product"))
+    return cr.department_coupon_lift(r.coupon_flagged, r.clean("product"))
 
 
 def department_sales_share(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return cr.department_sales_share(r.fact, r.clean("product"))
+    return cr.department_sales_share(r.lines, r.clean("product"))
 
 
 def redemption_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def unattributed_coupons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coupon_kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return cr.coupon_kpis_weekly(Retail.load(spark, root).fact)
+    return cr.coupon_kpis_weekly(Retail.load(spark, root).coupon_flagged)
 
 
 def household_coupon_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -135,47 +135,47 @@ def coupon_code_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_rollup_by_department(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return sr.sales_rollup_by_department(r.fact, r.clean("product"))
+    return sr.sales_rollup_by_department(r.lines, r.clean("product"))
 
 
 def store_weekly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return sr.store_weekly_kpis(Retail.load(spark, root).fact)
+    return sr.store_weekly_kpis(Retail.load(spark, root).coupon_flagged)
 
 
 def top_products_by_department(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return sr.top_products_by_department(r.fact, r.clean("product"))
+    return sr.top_products_by_department(r.lines, r.clean("product"))
 
 
 def household_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return sr.household_rfm(Retail.load(spark, root).fact)
+    return sr.household_rfm(Retail.load(spark, root).lines)
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return sr.basket_size_distribution(Retail.load(spark, root).fact)
+    return sr.basket_size_distribution(Retail.load(spark, root).coupon_flagged)
 
 
 def shopping_time_profile(spark: SparkSession, root: str) -> DataFrame:
-    return sr.shopping_time_profile(Retail.load(spark, root).fact)
+    return sr.shopping_time_profile(Retail.load(spark, root).lines)
 
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return sr.retention_cohorts(Retail.load(spark, root).fact)
+    return sr.retention_cohorts(Retail.load(spark, root).lines)
 
 
 def household_churn_flags(spark: SparkSession, root: str) -> DataFrame:
-    return sr.household_churn_flags(Retail.load(spark, root).fact)
+    return sr.household_churn_flags(Retail.load(spark, root).lines)
 
 
 def week_over_week_sales(spark: SparkSession, root: str) -> DataFrame:
-    return sr.week_over_week_sales(Retail.load(spark, root).fact)
+    return sr.week_over_week_sales(Retail.load(spark, root).lines)
 
 
 def department_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return sr.department_pair_affinity(r.fact, r.clean("product"))
+    return sr.department_pair_affinity(r.lines, r.clean("product"))
 
 
 def store_brand_pivot(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
-    return sr.store_brand_pivot(r.fact, r.clean("product"))
+    return sr.store_brand_pivot(r.lines, r.clean("product"))

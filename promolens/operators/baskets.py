@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from promolens import schemas
 from promolens.functions.columns import is_coupon_line
-from promolens.functions.plan_helpers import broadcast_if_small
 from promolens.operators.campaigns import (
     ATTRIBUTE_CAMPAIGNS_SQL,
     COUPON_LINE_SQL,
@@ -76,9 +75,11 @@ def join_basket_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
     return joined.unionByName(loose).select(*schemas.FACT_COLUMNS)
 
 
-# Most coupon baskets whose flags are broadcast to every task; beyond this the
-# flags are joined with a shuffle on basket_id.
-FLAG_BROADCAST_ROWS = 2_000_000
+def with_coupon_flag(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``basket_with_disc``, whether any line of the basket used a coupon."""
+    unattributed = lines.withColumn("campaign", F.lit(None).cast("string"))
+    flags = coupon_basket_flags(unattributed.where(is_coupon_line("coupon_disc")))
+    return join_basket_flags(unattributed, flags).drop("campaign", "basket_with_camp")
 
 
 def enriched_transactions(
@@ -94,8 +95,8 @@ def enriched_transactions(
 
     The coupon lines (a few percent of all lines) are attributed once and
     checkpointed to the shared folder, because both the output and the
-    per-basket flags read them.  The flags table is then broadcast when a
-    bounded count proves it small, so the other purchase lines flow from the
+    per-basket flags read them.  The planner broadcasts the flags if their
+    measured size allows it, so that the other purchase lines flow from the
     scan to the output without any shuffle.  ``campaign_desc`` must be the
     cleaned table (one row per campaign).
     """
@@ -108,7 +109,7 @@ def enriched_transactions(
     attributed_coupon = (
         coupon_lines.join(matches, KEYS, "left").select(*line_cols, "campaign").checkpoint(eager=True)
     )
-    flags = broadcast_if_small(coupon_basket_flags(attributed_coupon), FLAG_BROADCAST_ROWS)
+    flags = coupon_basket_flags(attributed_coupon)
     plain = lines.where(~mask).withColumn("campaign", F.lit(None).cast("string"))
     return join_basket_flags(attributed_coupon.unionByName(plain.select(*line_cols, "campaign")), flags)
 

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import interval_high, interval_low, is_coupon_line
-from promolens.functions.plan_helpers import broadcast_if_small
 
 MULTIPLICITIES = ("single", "per_campaign", "all")
 
@@ -108,7 +107,7 @@ def campaign_eligibility(
     over ``salt_buckets`` tasks.
     """
     check_window(lo, hi)
-    calendar = broadcast_if_small(campaign_calendar(campaign_desc, lo, hi).select("campaign", "day"))
+    calendar = campaign_calendar(campaign_desc, lo, hi).select("campaign", "day")
     targets = target_pairs(campaign_table).select("household_key", "campaign")
     products = coupon_pairs(coupon).select("product_id", "campaign")
     salted_targets = targets.withColumn(

@@ -60,7 +60,7 @@ def campaign_overlap(campaign_desc: DataFrame, campaign_table: DataFrame) -> Dat
     equi-join on (household, partner campaign); households are never expanded
     into all pairs of their campaigns.
     """
-    pairs = broadcast_if_small(overlapping_campaign_pairs(campaign_desc))
+    pairs = overlapping_campaign_pairs(campaign_desc)
     targets = _targets(campaign_table)
     left = targets.join(pairs, targets["campaign"] == pairs["campaign_a"]).select(
         "household_key", "campaign_a", "campaign_b", "overlap_days"
@@ -72,12 +72,13 @@ def campaign_overlap(campaign_desc: DataFrame, campaign_table: DataFrame) -> Dat
     ).select("campaign_a", "campaign_b", "overlap_days", "shared_households")
 
 
-def campaign_overlap_components(campaign_desc: DataFrame, campaign_table: DataFrame, max_rounds: int = 100) -> DataFrame:
+def campaign_overlap_components(campaign_desc: DataFrame, campaign_table: DataFrame) -> DataFrame:
     """Clusters of campaigns linked by overlap pairs (connected components).
 
     Label propagation: every campaign starts with its own id and repeatedly
-    takes the smallest label among itself and its neighbours until nothing
-    changes, so each component ends labelled by its smallest id.  Each round
+    takes the smallest label among itself and its neighbours, then its label's
+    own label, until nothing changes, so each component ends labelled by its
+    smallest id after a few rounds, however long its chains are.  Each round
     is checkpointed to the shared folder to keep the plan short.
     """
     shared_dir(campaign_desc.sparkSession)
@@ -88,7 +89,7 @@ def campaign_overlap_components(campaign_desc: DataFrame, campaign_table: DataFr
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint(eager=True)
     labels = nodes.select("campaign", F.col("campaign").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["src"] == labels["campaign"]).select(
             F.col("dst").alias("campaign"), F.col("label").alias("offer")
         )
@@ -105,7 +106,8 @@ def campaign_overlap_components(campaign_desc: DataFrame, campaign_table: DataFr
             .checkpoint(eager=True)
         )
         changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("campaign", "label")
+        further = updated.select(F.col("campaign").alias("label"), F.col("label").alias("next"))
+        labels = updated.join(further, "label").select("campaign", F.col("next").alias("label"))
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("component_size"))

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens import schemas
-from promolens.operators.baskets import enriched_transactions
+from promolens.operators.baskets import enriched_transactions, with_coupon_flag
+from promolens.operators.campaigns import window_lines
 from promolens.operators.quality import CleanTables, apply_quality_rules, clean_table
 from promolens.sources.published import read_fact_window
 from promolens.sources.tables import RetailTables, load_tables
@@ -49,6 +50,16 @@ class Retail:
             self._clean_cache[name] = clean_table(raw, *rule) if rule else raw
         return self._clean_cache[name]
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The purchase lines of the window, for reports that use neither campaigns nor basket flags."""
+        return self.fact if self.published_fact else window_lines(self.raw.transaction_data, self.lo, self.hi)
+
+    @cached_property
+    def coupon_flagged(self) -> DataFrame:
+        """The purchase lines with ``basket_with_disc``, for reports that use no campaign: nothing is attributed."""
+        return self.fact if self.published_fact else with_coupon_flag(self.lines)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The enriched fact over the window, built from the cleaned campaigns

@@ -28,13 +28,12 @@ from promolens.operators.campaigns import CAMPAIGN_INTERVALS_SQL, COUPON_LINE_SQ
 
 
 def per_basket(fact: DataFrame) -> DataFrame:
-    """One row per non-null basket: flags, line count and summed sales."""
+    """One row per non-null basket: coupon flag, line count and summed sales."""
     return (
         fact.where(F.col("basket_id").isNotNull())
         .groupBy("basket_id")
         .agg(
             F.bool_or("basket_with_disc").alias("basket_with_disc"),
-            F.bool_or("basket_with_camp").alias("basket_with_camp"),
             F.count(F.lit(1)).alias("lines"),
             F.sum(cents("sales_value")).alias("sales"),
         )

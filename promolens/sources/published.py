@@ -114,7 +114,7 @@ def publish_tables(
                 register_csv_table(spark, zone, name, df.schema, path)
             statuses.append(WriteStatus(name, "ok", count))
         except Exception as exc:
-            statuses.append(WriteStatus(name, "failed", 0, str(exc)[:500]))
+            statuses.append(WriteStatus(name, "failed", 0, str(exc)))
     return statuses
 
 

@@ -21,6 +21,7 @@ state on the shared file system where any executor can read it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -64,10 +65,15 @@ def _values(df: DataFrame, column: str) -> list:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A store read with its schema; empty when nothing was written yet."""
+    """A store read with its schema; empty when nothing was written yet.
+
+    Any other failure is raised, so that the batch is replayed.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -309,9 +315,6 @@ class CampaignSalesStream:
 
     def result(self) -> DataFrame:
         schema = "campaign string, lines bigint, households bigint, sales decimal(18,2), coupon_discount decimal(18,2)"
-        try:
-            # Campaign ids are text: the schema stops partition values from
-            # being read back as numbers.
-            return self.spark.read.schema(schema).parquet(self.stores.path("campaigns")).select(*CAMPAIGN_SALES_COLUMNS)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        # Campaign ids are text: the schema stops partition values from
+        # being read back as numbers.
+        return _read(self.spark, self.stores.path("campaigns"), schema).select(*CAMPAIGN_SALES_COLUMNS)

@@ -6,6 +6,7 @@ not targeted, lines before any campaign and a null discount.
 """
 
 import math
+import os
 import tempfile
 
 import pytest
@@ -160,8 +161,7 @@ def test_csv_round_trip_and_header_check(spark):
     hh = spark.createDataFrame(rows, schemas.HH_DEMOGRAPHIC)
     write_csv(hh, f"{folder}/hh")
     back = typed_csv_scan(spark, f"{folder}/hh", schemas.HH_DEMOGRAPHIC).collect()
-    expected = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(tuple(None if v == "" else v for v in r) for r in back) == sorted(expected)
+    assert sorted(map(tuple, back)) == sorted(rows)
     write_csv(hh.select(*reversed(hh.columns)), f"{folder}/reordered")
     with pytest.raises(HeaderMismatch):
         typed_csv_scan(spark, f"{folder}/reordered", schemas.HH_DEMOGRAPHIC)
@@ -214,3 +214,28 @@ def test_redemption_funnel_narrows(spark, odd_root):
 
     for r in reports.campaign_redemption_funnel(spark, odd_root).collect():
         assert r.targeted >= r.shoppers >= r.offer_buyers >= r.redeemers >= 0
+
+
+def test_a_long_chain_of_campaigns_is_one_component(spark):
+    from promolens.plans.campaign_reports import campaign_overlap_components
+
+    n = 120  # each campaign overlaps only the next one and shares a household with it
+    spans = spark.createDataFrame([("A", str(1000 + i), 10 * i, 10 * i + 12) for i in range(n)],
+                                  "description string, campaign string, start_day int, end_day int")
+    targets = spark.createDataFrame([("A", f"h{h}", str(1000 + i)) for i in range(n) for h in (i, i + 1)],
+                                    "description string, household_key string, campaign string")
+    got = campaign_overlap_components(spans, targets).collect()
+    assert {(r.component, r.component_size) for r in got} == {("1000", n)} and len(got) == n
+
+
+def test_a_failing_fact_leaves_the_side_tables_published(spark, small_root):
+    from unittest import mock
+
+    from promolens.plans import pipeline
+
+    folder = tempfile.mkdtemp(prefix="golden-failing-")
+    with mock.patch.object(pipeline, "enriched_transactions", side_effect=OSError("unreadable")):
+        with pytest.raises(RuntimeError, match="1 write.*transaction_data: unreadable"):
+            pipeline.run_window_etl(spark, small_root, folder, 1, 3, "failing_zone")
+    assert {"product", "campaign_desc", "quality_audit"} <= set(os.listdir(folder))
+    spark.sql("DROP DATABASE failing_zone CASCADE")
