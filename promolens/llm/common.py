@@ -27,6 +27,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame) -> Column:
+    """All columns as one struct ``row``, where their names can't clash with those an operator needs."""
+    return F.struct(*df.columns).alias("row")
+
+
+def unpacked(df: DataFrame, **new: Column) -> DataFrame:
+    """The fields of ``row`` with ``new`` columns, each in the place of a field of its name or else at the end."""
+    fields = df.schema["row"].dataType.names
+    added = (column.alias(name) for name, column in new.items() if name not in fields)
+    return df.select(*(new.get(c, F.col("row")[c]).alias(c) for c in fields), *added)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, key: str, count: str, spread: Column) -> DataFrame:
     """Left join of ``rows`` with ``facts`` (one row per ``key``) that a hot key cannot slow down.
 

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolens.llm.common import packed, unpacked
+
 # Letters a-z, digits and all beyond ASCII make words; A-Z counts as a-z.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -198,11 +200,12 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, most
             out.append(b"".join([*kept, text[at:]]).decode())
         return pd.Series(out, dtype=object)
 
-    found = benchmark_overlap(docs, benchmark, window)
+    found = benchmark_overlap(docs.select(packed(docs), "text"), benchmark, window)
     clean = F.size("found.spans") == 0
     kept = found.filter(clean | (hit_words(F.col("found.spans")) <= most_coverage * F.col("found.n_words")))
     text = F.when(clean, F.col("text")).otherwise(cut(F.when(~clean, F.col("text").cast("binary")), F.col("found.spans")))
     changed = kept.withColumn("text", text)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(clean, F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.when(clean, F.col("row.n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
+    return unpacked(changed, **new)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.llm.common import packed, unpacked
+
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -171,8 +173,9 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = docs.withColumn("found", predicted(F.col("text").cast("binary")))
-    return found.withColumns({
-        "lang_pred": F.when(letters, F.col("found.lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(letters, F.col("found.score")).otherwise(0.0),
-    }).drop("found")
+    found = docs.select(packed(docs), "text", predicted(F.col("text").cast("binary")).alias("found"))
+    return unpacked(
+        found,
+        lang_pred=F.when(letters, F.col("found.lang_pred")).otherwise(UNKNOWN),
+        score=F.when(letters, F.col("found.score")).otherwise(0.0),
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import lookup, stored
+from promolens.llm.common import lookup, packed, stored, unpacked
 
 FIELD = "<*>"
 LEADING_WORDS = 3
@@ -103,12 +103,12 @@ def without_recurring_lines(docs: DataFrame, **options) -> DataFrame:
     ones too, stay as they are.  ``n_chars`` is counted anew where lines went.
     """
     gone = recurring_lines(docs, **options).groupBy("doc").agg(F.collect_set("at").alias("gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("gone", at))
+    kept = F.filter(F.split("row.text", "\n"), lambda _, at: ~F.array_contains("gone", at))
     changed = (
-        docs.withColumn("doc", _row()).join(gone, "doc", "left")
-        .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        docs.select(packed(docs), _row()).join(gone, "doc", "left")
+        .withColumn("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
     )
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
-        changed = changed.withColumn("n_chars", n_chars)
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("gone").isNull(), F.col("row.n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
+    return unpacked(changed, **new)

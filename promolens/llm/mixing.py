@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.common import stored
+from promolens.llm.common import packed, stored, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents are sampled in order of size, in steps of about a tenth.
@@ -106,10 +106,7 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix has them: each row as often as :func:`mix_sources` takes it, numbered by ``copy``."""
+    """``docs`` as the mix has them: each row as often as :func:`mix_sources` takes it, numbered by ``copy`` (a column of that name is replaced)."""
     copies = mix_sources(docs, **options).filter("copies > 0").groupBy("tie").agg(F.first("copies").alias("_copies"))
-    return (
-        docs.withColumn("tie", F.xxhash64("doc_id", "text"))
-        .join(copies, "tie")
-        .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
-    )
+    taken = docs.select(packed(docs), F.xxhash64("doc_id", "text").alias("tie")).join(copies, "tie")
+    return unpacked(taken, copy=F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import lookup, stored
+from promolens.llm.common import lookup, packed, stored, unpacked
 from promolens.llm.url_rules import host_and_path
 
 # Elements whose text is never part of an article.
@@ -156,11 +156,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     def texts(sources: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([Page.read(s or "").text(p or "") for s, p in zip(sources, paths)], dtype=object)
 
-    hosted = pages.withColumn("_host", host_and_path(F.col("url"))[0])
-    counted = hosted.select("_host", votes("html").alias("_path")).groupBy("_host", "_path").agg(F.count("*").alias("n"))
+    hosted = pages.select(packed(pages), host_and_path(F.col("url"))[0].alias("_host"))
+    counted = hosted.select("_host", votes("row.html").alias("_path")).groupBy("_host", "_path").agg(F.count("*").alias("n"))
     # A vote for nothing counts only where no page has any text.
     winners = stored(
         counted.groupBy("_host").agg(F.max(F.struct(F.col("_path") != "", "n", "_path"))["_path"].alias("_path"), F.sum("n").alias("n")),
         "host-paths",
     )
-    return lookup(hosted, winners, "_host", "n", F.col("html")).withColumn("text", texts("html", "_path")).drop("_host", "_path")
+    return unpacked(lookup(hosted, winners, "_host", "n", F.col("row.html")), text=texts("row.html", "_path"))

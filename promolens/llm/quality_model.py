@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import stored
+from promolens.llm.common import packed, stored, unpacked
 from promolens.llm.quality_rules import text_traits
 
 BUCKETS = 1 << 13
@@ -107,7 +107,7 @@ def score_quality(docs: DataFrame, sample: int = 3000, least: float = 0.3) -> Da
     without a word, or null, scores 0.
     """
     voted = votes()
-    traits = docs.select("*", text_traits(F.col("text")).alias("_t")).select(*docs.columns, "_t.*")
+    traits = docs.select(packed(docs), "doc_id", "text", text_traits(F.col("text")).alias("t")).select("row", "doc_id", "text", "t.*")
     pattern = sum((vote * 3**i for i, vote in enumerate(voted.values())), F.lit(0))
     marked = stored(traits.select(F.xxhash64("doc_id", "text").alias("_key"), (F.col("n_words") > 0).alias("_words"), pattern.cast("int").alias("_votes")), "votes")
     counts = marked.filter("_words").groupBy("_votes").count().orderBy("_votes").collect()
@@ -137,4 +137,4 @@ def _scored(docs: DataFrame, traits: DataFrame, pattern: Column, likelihood: dic
 
     judged = traits.withColumns({"likelihood": F.when(F.col("n_words") > 0, by_votes[pattern]).otherwise(0.0), "_score": scores(F.col("text").cast("binary"))})
     score = F.when(F.col("n_words") > 0, F.col("_score")).otherwise(0.0)
-    return judged.select(*docs.columns, "likelihood", score.alias("score"), (score >= least).alias("kept"))
+    return unpacked(judged, likelihood=F.col("likelihood"), score=score, kept=score >= least)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import lookup, stored
+from promolens.llm.common import lookup, packed, stored, unpacked
 from promolens.llm.suffixes import sorted_suffixes
 
 LANDMARK = 32
@@ -195,10 +195,10 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     whole input.  A null text counts as empty, and a text shorter than
     ``length`` loses nothing.  Repeated rows are copies of each other.
     """
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    keyed = docs.withColumns({"_doc": F.xxhash64("doc_id", "text"), "_text": text})
-    starts = repeated_passages(keyed.select(F.col("_doc").alias("doc"), F.col("_text").alias("text")), length)
-    found = keyed.join(starts.withColumnRenamed("doc", "_doc"), "_doc", "left").withColumn("removed", removed_spans(F.col("starts"), length))
+    text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
+    keyed = docs.select(packed(docs), F.xxhash64("doc_id", "text").alias("doc"))
+    starts = repeated_passages(keyed.select("doc", text.alias("text")), length)
+    found = keyed.join(starts, "doc", "left").withColumn("removed", removed_spans(F.col("starts"), length))
 
     @F.pandas_udf("binary")
     def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -208,4 +208,4 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             out.append(b"".join(text[a:b] for a, b in zip(ends, [*(r["first"] for r in runs), len(text)])))
         return pd.Series(out, dtype=object)
 
-    return found.withColumn("kept", rest("_text", "removed")).select(*docs.columns, "removed", "kept")
+    return unpacked(found, removed=F.col("removed"), kept=rest(text, "removed"))

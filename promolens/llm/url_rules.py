@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from promolens.llm.common import packed, unpacked
+
 ALLOW, BLOCK = "allow", "block"
 # Words of hosts that offer no text worth having: adult, gambling, medicine
 # sales, advertising and tracking, spam and malicious software.
@@ -162,9 +164,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
         return pd.DataFrame(out, columns=["rule", "verdict"])
 
     host, path = host_and_path(F.col("url"))
-    return (
-        pages.withColumns({"host": host, "path": path})
-        .withColumn("judged", judged("host", "path"))
-        .withColumns({"rule": F.col("judged.rule"), "verdict": F.col("judged.verdict")})
-        .drop("judged")
-    )
+    found = pages.select(packed(pages), host.alias("host"), path.alias("path")).withColumn("judged", judged("host", "path"))
+    return unpacked(found, host=F.col("host"), path=F.col("path"), rule=F.col("judged.rule"), verdict=F.col("judged.verdict"))
