@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.plans import campaign_reports as kr
+from promolens.plans import coupon_effects as ce
 from promolens.plans import coupon_reports as cr
 from promolens.plans import sales_reports as sr
 from promolens.plans.context import Retail
@@ -131,6 +132,23 @@ def coupon_code_usage(spark: SparkSession, root: str) -> DataFrame:
     return kr.coupon_code_usage(r.raw.coupon, r.raw.coupon_redempt)
 
 
+# What coupons change.
+
+def redemption_lag(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return ce.redemption_lag(r.fact, r.clean("campaign_desc"), r.raw.coupon_redempt)
+
+
+def coupon_cannibalisation(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return ce.coupon_cannibalisation(r.lines, r.clean("campaign_desc"), r.raw.coupon, r.clean("product"))
+
+
+def coupon_trial_repeat(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return ce.coupon_trial_repeat(r.fact, r.clean("campaign_desc"), r.raw.coupon)
+
+
 # Sales reports.
 
 def sales_rollup_by_department(spark: SparkSession, root: str) -> DataFrame:

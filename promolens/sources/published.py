@@ -1,7 +1,7 @@
 """The published zone: a day-partitioned fact refreshed by window, and side
 tables replaced whole.
 
-The fact is Parquet partitioned by ``day``.  A refresh writes the window's
+The fact is Parquet (or delimited text) partitioned by ``day``.  A refresh writes the window's
 rows with dynamic partition overwrite, so only the days present in the new
 rows are replaced and all other days stay.  Window days that used to have
 rows and now have none are overwritten through the catalog with an empty
@@ -14,20 +14,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promolens import schemas
 from promolens.operators.campaigns import check_window
-from promolens.sources.catalog import create_zone, register_csv_table, register_parquet_table
-from promolens.sources.delimited import write_csv
+from promolens.sources.catalog import create_zone, register_csv_table, register_data_table
+from promolens.sources.delimited import CSV_OPTIONS, CSV_READ_OPTIONS, typed_csv_scan, write_csv
 
 FACT_TABLE = "transaction_data"
+# Quoted text may hold line breaks, so a file of the text fact is read by one
+# task; it has this many rows at most.
+TEXT_ROWS_PER_FILE = 2_000_000
+TEXT_FACT_OPTIONS = {**CSV_READ_OPTIONS, "enforceSchema": "false", "multiLine": "true"}
 
 
 def _existing_days(spark: SparkSession, table: str, lo: int, hi: int) -> set[int]:
     """Days in [lo, hi] that have a partition of ``table`` (catalog metadata)."""
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     days = set()
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         value = row[0].split("=", 1)[1]
@@ -37,13 +40,15 @@ def _existing_days(spark: SparkSession, table: str, lo: int, hi: int) -> set[int
 
 
 def refresh_fact_window(
-    spark: SparkSession, fact: DataFrame, fact_path: str, lo: int, hi: int, zone: str = "prod"
+    spark: SparkSession, fact: DataFrame, fact_path: str, lo: int, hi: int, zone: str = "prod", text: bool = False
 ) -> int:
-    """Replace the published fact's days in [lo, hi] with the rows of ``fact``.
+    """Replace the published fact's days in [lo, hi] with the rows of ``fact``,
+    as Parquet or, with ``text``, as delimited text with headers.
 
     ``fact`` must hold only rows of the window.  Returns the number of rows
     written.  The days written are observed during the write itself, so the
-    fact is computed once.
+    fact is computed once.  Rows are gathered by day before the write, so a
+    day has few files; one too large for a task is still split.
     """
     check_window(lo, hi)
     create_zone(spark, zone)
@@ -51,14 +56,19 @@ def refresh_fact_window(
     observed = Observation("written")
     rows = fact.select(*schemas.FACT_COLUMNS).where(F.col("day").between(lo, hi))
     rows = rows.observe(observed, F.collect_set("day").alias("days"), F.count(F.lit(1)).alias("rows"))
-    (
-        rows.write.mode("overwrite")
+    writer = (
+        rows.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(fact_path)
     )
+    if text:
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=TEXT_ROWS_PER_FILE).csv(fact_path)
+        form = {"using": "csv", "options": TEXT_FACT_OPTIONS}
+    else:
+        writer.parquet(fact_path)
+        form = {}
     metrics = observed.get
-    register_parquet_table(spark, zone, FACT_TABLE, schemas.FACT, fact_path, ["day"])
+    register_data_table(spark, zone, FACT_TABLE, schemas.FACT, fact_path, ["day"], **form)
     written_days = set(metrics.get("days") or [])
     emptied = sorted(_existing_days(spark, table, lo, hi) - written_days)
     if emptied:
@@ -84,6 +94,40 @@ def read_fact_window(spark: SparkSession, fact_path: str, lo: int, hi: int) -> D
     )
 
 
+def read_text_fact(spark: SparkSession, fact_path: str, lo: int, hi: int) -> DataFrame:
+    """The same for a fact published as delimited text."""
+    in_files = type(schemas.FACT)([f for f in schemas.FACT.fields if f.name != "day"])
+    fact = spark.read.schema(in_files).options(**TEXT_FACT_OPTIONS).csv(fact_path)
+    return fact.where(F.col("day").between(lo, hi)).select(*schemas.FACT_COLUMNS)
+
+
+def publish_summary(spark: SparkSession, summary: DataFrame, name: str, prod_root: str, zone: str = "prod") -> DataFrame:
+    """Write a summary table to ``<prod_root>/<name>``, register it and read it back."""
+    path = f"{prod_root.rstrip('/')}/{name}"
+    summary.write.mode("overwrite").parquet(path)
+    create_zone(spark, zone)
+    register_data_table(spark, zone, name, summary.schema, path)
+    return spark.read.schema(summary.schema).parquet(path)
+
+
+def preview_side_tables(spark: SparkSession, prod_root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each published side table, by key and then by
+    the other columns: table_name, row_no and the row's ``fields`` as text."""
+    keys = {table: key for table, key, _ in schemas.QUALITY_RULES}
+    out = None
+    for name in schemas.SIDE_TABLES:
+        rows = typed_csv_scan(spark, f"{prod_root.rstrip('/')}/{name}", schemas.RAW_TABLES[name])
+        order = [F.col(c).asc_nulls_last() for c in [keys[name], *(c for c in rows.columns if c != keys[name])]]
+        # The window numbers only the n rows that the limit leaves.
+        first = rows.orderBy(*order).limit(n).select(
+            F.lit(name).alias("table_name"),
+            F.row_number().over(Window.orderBy(*order)).alias("row_no"),
+            F.array(*(F.col(c).cast("string") for c in rows.columns)).alias("fields"),
+        )
+        out = first if out is None else out.unionByName(first)
+    return out
+
+
 @dataclass(frozen=True)
 class WriteStatus:
     table_name: str
@@ -138,7 +182,7 @@ def register_prod_tables(spark: SparkSession, prod_root: str, zone: str = "prod"
     partitions (distinct days of the fact; 0 for side tables)."""
     create_zone(spark, zone)
     root = prod_root.rstrip("/")
-    register_parquet_table(spark, zone, FACT_TABLE, schemas.FACT, f"{root}/{FACT_TABLE}", ["day"])
+    register_data_table(spark, zone, FACT_TABLE, schemas.FACT, f"{root}/{FACT_TABLE}", ["day"])
     for name in schemas.SIDE_TABLES:
         register_csv_table(spark, zone, name, schemas.RAW_TABLES[name], f"{root}/{name}")
     fact = spark.table(f"`{zone}`.`{FACT_TABLE}`")
