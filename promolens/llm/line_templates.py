@@ -5,7 +5,9 @@ their leading words.  At a leaf, the words that most of its different lines
 have at each place make up the leaf's template; where the lines vary, the
 template has a variable field.  A line that agrees with the template at most
 places is one of its instances, any other line is a template of its own.
-Words with a digit are variable everywhere.
+Words with a digit are variable everywhere.  Lines of few words have no
+variable fields, as they would agree by chance: each is a template of its own,
+digits included.
 
 A template that recurs in several documents is boilerplate: its lines stay in
 the first of these documents and go from the others.
@@ -23,22 +25,20 @@ LEADING_WORDS = 3
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc, doc_id, at, line, leaf, exact`` for each line of enough words."""
+    """``doc, doc_id, at, line, leaf, exact`` for each line with a word; one of fewer than ``least_words`` has a leaf to itself."""
     text, line = F.col("text"), F.col("line")
     spaced = F.when(text.rlike("[\t\x0b\x0c\r]"), F.translate(text, "\t\x0b\x0c\r", "    ")).otherwise(text)
     single = F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)
     n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", FIELD)).otherwise(line)
+    short = F.substring_index(line, " ", least_words - 1) == line
+    masked = F.when(~short & line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", FIELD)).otherwise(line)
+    start = F.when(short, line).otherwise(F.substring_index(line, " ", LEADING_WORDS))
     return (
         docs.select(_row(), "doc_id", F.posexplode(F.split(spaced, "\n")).alias("at", "line"))
         .select("doc", "doc_id", "at", F.trim(single).alias("line"))
-        .filter(F.substring_index("line", " ", least_words - 1) != line)
+        .filter(line != "")
         .select("doc", "doc_id", "at", masked.alias("line"), n_words.alias("n_words"))
-        .select(
-            "doc", "doc_id", "at", "line",
-            F.xxhash64("n_words", F.substring_index("line", " ", LEADING_WORDS)).alias("leaf"),
-            F.xxhash64("line").alias("exact"),
-        )
+        .select("doc", "doc_id", "at", "line", F.xxhash64("n_words", start).alias("leaf"), F.xxhash64("line").alias("exact"))
     )
 
 
@@ -77,8 +77,8 @@ def recurring_lines(docs: DataFrame, least_words: int = 5, least_alike: float =
 
     ``doc`` is the hash of doc_id and text, ``at`` the line's place from 0.
     Earlier means a smaller doc_id.  Lines of fewer than ``least_words`` words
-    recur by chance and are never listed; neither are those of a document
-    without an id.
+    are listed only where they recur word for word; those of a document without
+    an id never are.
     """
     lines = stored(_lines(docs.select("doc_id", "text"), least_words), "lines")
     placed = lines.drop("line")

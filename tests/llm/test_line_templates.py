@@ -14,7 +14,7 @@ def test_lines_of_a_template_stay_only_in_the_first_document(spark):
     got = {r.doc_id: r for r in without_recurring_lines(docs).collect()}
     assert got[0].text == f"{own[0]}\n{notice[0]}\n\n{thanks[0]}\nshort line"
     for i in (1, 2, 3):
-        assert got[i].text == f"{own[i]}\n\nshort line" and got[i].n_chars == len(got[i].text)
+        assert got[i].text == f"{own[i]}\n" and got[i].n_chars == len(got[i].text)
         assert (got[i].gone, got[i].doc) == ("x", "a")
     assert (got[4].text, got[5].text, got[6].text) == (None, "", "x " * 50_000)
     assert without_recurring_lines(docs).columns == docs.columns
@@ -27,3 +27,9 @@ def test_a_line_that_repeats_within_one_document_stays(spark):
     assert {r.doc_id: r.text for r in without_recurring_lines(docs).collect()}[0] == text
     copies = documents(spark, [text]).union(documents(spark, [text]))
     assert [r.text for r in without_recurring_lines(copies).collect()] == [text, text]
+
+
+def test_short_lines_go_where_they_recur_word_for_word(spark):
+    docs = documents(spark, ["All rights reserved.\nPage 1\nHome", "All  rights reserved.\nPage 2\n\nHouse", "Home\nPage 1\nAll rights kept."])
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs).collect()}
+    assert got == {0: "All rights reserved.\nPage 1\nHome", 1: "Page 2\n\nHouse", 2: "All rights kept."}
