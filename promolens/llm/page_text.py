@@ -5,13 +5,18 @@ and classes in which numbers are generalised.  The pages of a host vote, and
 every page is then read again from the containers that the winning path names.
 A page whose own layout misleads, such as one with more comments than article,
 so follows the others of its host.
+
+Classes often describe the layout of a whole page ("has-sidebar"), so a word in
+them does not set an element aside that holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +37,8 @@ BLOCKS = CONTAINERS | ASIDE | {
     "address", "blockquote", "caption", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "summary", "tbody", "tfoot", "th", "thead", "tr", "ul",
 }
+# Elements that no class sets aside.
+WHOLE = {"html", "body", "main", "article"}
 # Words in classes, ids and roles that mark what surrounds an article.
 SURROUNDINGS = {
     "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -39,6 +46,8 @@ SURROUNDINGS = {
     "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo", "promoted", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Those that mark what readers wrote, which can be longer than the article.
+READERS = {"comment", "comments", "disqus", "replies"}
 # A page votes for its innermost container with at least this share of its text.
 MOST = 0.75
 
@@ -47,40 +56,51 @@ _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
-    aside: bool
+    mark: Element | None = None  # the innermost element of surroundings from this one outwards
+    outer: Element | None = None  # the next one around it, if this is one itself
+    words: set[str] = field(default_factory=set)  # that make it one; none if its tag does
+    wraps: bool = False  # holds the article in spite of its words
+    titled: bool = False
     first: int = 0  # of the blocks inside
     end: int = 0
 
+    def aside(self) -> bool:
+        mark = self.mark
+        while mark and mark.wraps:
+            mark = mark.outer
+        return mark is not None
+
 
 @dataclass
 class Page:
-    """The text blocks of a page in order, and its containers."""
+    """The text blocks of a page in order, each with the element it stands in, and the page's containers."""
 
-    blocks: list[str] = field(default_factory=list)
+    blocks: list[tuple[str, Element]] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
+    marked: list[Element] = field(default_factory=list)  # by a word, not by their tag
+    articles: list[Element] = field(default_factory=list)
 
     @classmethod
     def read(cls, source: str) -> Page:
-        page, open_, pieces = cls(), [Element("", "", False)], []
+        page, open_, pieces = cls(), [Element("", "")], []
         page.containers.append(open_[0])
 
         def end_block() -> None:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                page.blocks.append(text)
+                page.blocks.append((text, open_[-1]))
 
         def close(element: Element) -> None:
             element.end = len(page.blocks)
 
         at = 0
         while tag := _TAG.search(source, at):
-            if not open_[-1].aside:
-                pieces.append(source[at:tag.start()])
+            pieces.append(source[at:tag.start()])
             at = tag.end()
             if not tag[2]:
                 continue
@@ -107,35 +127,62 @@ class Page:
                 names = [(a or b or c) for _, a, b, c in _NAMED.findall(tag[3])] if tag[3] else []
                 words = {w.lower() for n in names for w in _WORDS.findall(n)}
                 own_header = name == "header" and any(e.tag == "article" for e in open_)
-                aside = above.aside or name in ASIDE and not own_header or name != "body" and bool(words & SURROUNDINGS)
+                inner_article = name == "article" and any(e.tag == "article" for e in open_)  # such as a comment
+                by_tag = name in ASIDE and not own_header
+                marking = words & SURROUNDINGS if name not in WHOLE or inner_article else set()
                 path = above.path
                 if name in CONTAINERS:
                     path += ">" + ".".join([name, *sorted(re.sub(r"\d+", "0", n) for n in " ".join(names).split())])
-                element = Element(name, path, aside, len(page.blocks))
+                element = Element(name, path, above.mark, first=len(page.blocks))
+                within_aside = above.mark is not None and not above.mark.words
+                if (by_tag or marking) and not within_aside:
+                    element.mark, element.outer, element.words = element, above.mark, set() if by_tag else marking
+                    if not by_tag:
+                        page.marked.append(element)
+                if name in ("h1", "main") or name == "article" and not words & READERS:
+                    mark = element.mark
+                    while mark and not mark.titled:
+                        mark.titled, mark = True, mark.outer
+                if name in ("article", "main") and not element.mark:
+                    page.articles.append(element)
                 open_.append(element)
-                if name in CONTAINERS and not aside:
+                if name in CONTAINERS and not within_aside:
                     page.containers.append(element)
-        if not open_[-1].aside:
-            pieces.append(source[at:])
+        pieces.append(source[at:])
         end_block()
         for element in open_:
             close(element)
+        page._find_wrappers()
         return page
 
+    def _lengths(self, counts: Callable[[Element], bool]) -> list[int]:
+        """The length of the text before each block, of those blocks whose element ``counts``."""
+        return [0, *accumulate(len(text) if counts(element) else 0 for text, element in self.blocks)]
+
+    def _find_wrappers(self) -> None:
+        lengths = self._lengths(lambda e: e.mark is None or bool(e.mark.words))
+        for e in self.marked:
+            if lengths[e.end] - lengths[e.first] >= MOST * lengths[-1]:
+                elsewhere = any(a.first < a.end and (a.end <= e.first or e.end <= a.first) for a in self.articles)
+                e.wraps = e.titled and not elsewhere if e.words & READERS else e.titled or not elsewhere
+
     def vote(self) -> str:
         """The path of the innermost container with most of the text."""
-        lengths = [0]
-        for block in self.blocks:
-            lengths.append(lengths[-1] + len(block))
+        lengths = self._lengths(lambda e: not e.aside())
         held = [c for c in self.containers if lengths[-1] and lengths[c.end] - lengths[c.first] >= MOST * lengths[-1]]
         return held[-1].path if held else ""
 
     def text(self, path: str) -> str:
         """The blocks in the containers that ``path`` names; those of the page's own vote if there are none."""
         for wanted in (path, self.vote()):
-            inside = [i for c in self.containers if c.path == wanted for i in range(c.first, c.end)]
-            if inside:
-                return "\n".join(self.blocks[i] for i in sorted(set(inside)))
+            named = [c for c in self.containers if c.path == wanted]
+            for mark in (c.mark for c in named):
+                while mark:  # other pages have the article here
+                    mark.wraps, mark = True, mark.outer
+            inside = {i for c in named for i in range(c.first, c.end)}
+            found = [self.blocks[i][0] for i in sorted(inside) if not self.blocks[i][1].aside()]
+            if found:
+                return "\n".join(found)
         return ""
 
 

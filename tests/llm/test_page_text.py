@@ -1,4 +1,6 @@
-from promolens.llm.page_text import main_text
+import pytest
+
+from promolens.llm.page_text import Page, main_text
 
 # Made-up pages of one host; the third has more comments than article.
 PAGE = """<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>
@@ -18,3 +20,37 @@ def test_articles_without_their_surroundings(spark):
         assert got[i] == f"Title & {i + 1}\nFirst bold words of {i + 1}.\nSecond one <here>."
     assert [got[i] for i in range(4, 9)] == ["", "", "unclosed text", "deep", "plain & simple"]
     assert main_text(pages.limit(0)).count() == 0
+
+
+def own_text(source):
+    page = Page.read(source)
+    return page.text(page.vote())
+
+
+@pytest.mark.parametrize("opened, closed", [
+    ('<html class="header-fixed"><body>', "</body></html>"),
+    ('<body><div class="content has-sidebar">', "</div></body>"),
+    ('<body><main class="with-nav"><article class="no-comments">', "</article></main></body>"),
+    ('<body><div class="comments-open"><div id="search-page">', "</div></div></body>"),
+])
+def test_classes_that_describe_the_layout_hide_no_article(opened, closed):
+    source = f'{opened}<nav>Home</nav><h1>Title</h1><p>{"Long text. " * 20}</p><div class="sidebar">Links</div>{closed}'
+    assert own_text(source) == "Title\n" + ("Long text. " * 20).strip()
+
+
+def test_comments_longer_than_the_article_stay_out():
+    # Made-up comments.
+    comments = "<article class='comment'><p>" + "I disagree. " * 90 + "</p></article>"
+    assert own_text(f"<body><article><h1>Title</h1><p>Short text.</p></article><div class='comments'>{comments}</div></body>") == "Title\nShort text."
+    assert own_text(f"<body><article><h1>Title</h1><p>Short text.</p>{comments}</article></body>") == "Title\nShort text."
+
+
+def test_an_advert_longer_than_the_article_stays_out():
+    assert own_text(f"<body><div class='ad'>{'Buy! ' * 50}</div><article><h1>Title</h1></article></body>") == "Title"
+
+
+def test_a_page_with_little_text_follows_its_host():
+    # Made-up comments.
+    page = '<body><div class="content has-sidebar"><p>{}</p></div><div class="comments"><p>{}</p></div></body>'
+    path = Page.read(page.format("Long text. " * 20, "Yes.")).vote()
+    assert Page.read(page.format("Short text.", "I disagree. " * 20)).text(path) == "Short text."
