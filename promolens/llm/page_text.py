@@ -2,7 +2,8 @@
 
 Each page names the container that holds most of its text, as a path of tags
 and classes in which numbers are generalised.  The pages of a host vote, and
-every page is then read again from the containers that the winning path names.
+every page is then read again from the containers that the winning path names,
+widened to the article around them, so that a heading beside them is not lost.
 A page whose own layout misleads, such as one with more comments than article,
 so follows the others of its host.
 
@@ -60,6 +61,8 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     tag: str
     path: str
+    above: Element | None = None
+    article: Element | None = None  # the outermost one around it, or itself
     mark: Element | None = None  # the innermost element of surroundings from this one outwards
     outer: Element | None = None  # the next one around it, if this is one itself
     words: set[str] = field(default_factory=set)  # that make it one; none if its tag does
@@ -133,7 +136,9 @@ class Page:
                 path = above.path
                 if name in CONTAINERS:
                     path += ">" + ".".join([name, *sorted(re.sub(r"\d+", "0", n) for n in " ".join(names).split())])
-                element = Element(name, path, above.mark, first=len(page.blocks))
+                element = Element(name, path, above, above.article, above.mark, first=len(page.blocks))
+                if name == "article" and not inner_article:
+                    element.article = element
                 within_aside = above.mark is not None and not above.mark.words
                 if (by_tag or marking) and not within_aside:
                     element.mark, element.outer, element.words = element, above.mark, set() if by_tag else marking
@@ -172,14 +177,35 @@ class Page:
         held = [c for c in self.containers if lengths[-1] and lengths[c.end] - lengths[c.first] >= MOST * lengths[-1]]
         return held[-1].path if held else ""
 
+    def _whole(self, container: Element, aside: list[int], in_articles: list[int]) -> Element:
+        """The outermost element around ``container`` that belongs to the same article.
+
+        That is an enclosing article or main, or one that adds no surroundings;
+        it never adds another article.  ``aside`` and ``in_articles`` have the
+        length of such text before each block.
+        """
+        def held(lengths: list[int], e: Element) -> int:
+            return lengths[e.end] - lengths[e.first]
+
+        whole, own = container, held(in_articles, container.article or container)
+        around = container.above
+        while around and held(in_articles, around) <= own:
+            if around.tag in ("article", "main") or held(aside, around) == held(aside, whole):
+                whole = around
+            around = around.above
+        return whole
+
     def text(self, path: str) -> str:
-        """The blocks in the containers that ``path`` names; those of the page's own vote if there are none."""
+        """The article around the containers that ``path`` names; around those of the page's own vote if there are none."""
         for wanted in (path, self.vote()):
             named = [c for c in self.containers if c.path == wanted]
             for mark in (c.mark for c in named):
                 while mark:  # other pages have the article here
                     mark.wraps, mark = True, mark.outer
-            inside = {i for c in named for i in range(c.first, c.end)}
+            aside = self._lengths(Element.aside)
+            in_articles = self._lengths(lambda e: e.article is not None and not e.aside())
+            wholes = {self._whole(c, aside, in_articles) for c in named}
+            inside = {i for c in wholes for i in range(c.first, c.end)}
             found = [self.blocks[i][0] for i in sorted(inside) if not self.blocks[i][1].aside()]
             if found:
                 return "\n".join(found)

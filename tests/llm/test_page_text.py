@@ -54,3 +54,17 @@ def test_a_page_with_little_text_follows_its_host():
     page = '<body><div class="content has-sidebar"><p>{}</p></div><div class="comments"><p>{}</p></div></body>'
     path = Page.read(page.format("Long text. " * 20, "Yes.")).vote()
     assert Page.read(page.format("Short text.", "I disagree. " * 20)).text(path) == "Short text."
+
+
+@pytest.mark.parametrize("opened, closed", [
+    ("<article>", "<div class='share'>Share</div></article>"), ("<main>", "<div class='share'>Share</div></main>"), ("<div class='post'>", "</div>"),
+])
+def test_headings_and_sections_beside_the_largest_container_stay(opened, closed):
+    body = "Long text. " * 30
+    source = f"<body><nav>Home</nav>{opened}<h1>Title</h1><div class='lead'>Lead</div><div class='content'><p>{body}</p></div><section>End</section>{closed}</body>"
+    assert own_text(source) == f"Title\nLead\n{body.strip()}\nEnd"
+
+
+def test_another_article_is_not_added():
+    source = f"<body><main><article><h1>Title</h1><div>{'Long text. ' * 30}</div></article><article>Next story</article></main></body>"
+    assert own_text(source) == "Title\n" + ("Long text. " * 30).strip()
