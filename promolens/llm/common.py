@@ -27,6 +27,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` packed and stored, each ``row`` with a number ``_row`` of its own, also where rows are alike."""
+    return stored(df.select(packed(df), F.monotonically_increasing_id().alias("_row")), purpose)
+
+
 def packed(df: DataFrame) -> Column:
     """All columns as one struct ``row``, where their names can't clash with those an operator needs."""
     return F.struct(*df.columns).alias("row")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.common import packed, stored, unpacked
+from promolens.llm.common import numbered, stored, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents are sampled in order of size, in steps of about a tenth.
@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: flo
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3, seed: int = 7
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3, seed: int = 7, also: Sequence[str] = ()
 ) -> DataFrame:
     """How often each document enters the mix: ``doc_id, source, size, source_size, target, copies``.
 
@@ -61,14 +61,15 @@ def mix_sources(
     step, then per slice of a step, then within a slice.
 
     A null text has size 0; a null source is a source; repeated rows count each
-    time; an empty table gives an empty result; other columns are ignored.
+    time; an empty table gives an empty result; of other columns, those named in
+    ``also`` are passed on, and tell apart rows that are alike.
     """
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = stored(
         docs.select(
             "doc_id", "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64("doc_id", "text").alias("tie"),
+            F.xxhash64("doc_id", "text").alias("tie"), *also,
         ),
         "sizes",
     ).withColumns({
@@ -93,20 +94,21 @@ def mix_sources(
         F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("each"),
         (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(OFFSETS)) / OFFSETS).alias("offset"),
     )
-    nth = F.row_number().over(Window.partitionBy(*place).orderBy("tie", "doc_id", "size"))
+    nth = F.row_number().over(Window.partitionBy(*place).orderBy("tie", "doc_id", "size", *also))
     crossed = lambda n: F.floor((F.col("start") + n) * F.col("each") + F.col("offset"))
     return (
         sizes.withColumn("nth", nth)
         .join(starts.join(targets, "key"), place)
         .select(
             "doc_id", "source", "size", "source_size", "target",
-            (crossed(F.col("nth")) - crossed(F.col("nth") - 1)).alias("copies"), "tie",
+            (crossed(F.col("nth")) - crossed(F.col("nth") - 1)).alias("copies"), *also,
         )
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix has them: each row as often as :func:`mix_sources` takes it, numbered by ``copy`` (a column of that name is replaced)."""
-    copies = mix_sources(docs, **options).filter("copies > 0").groupBy("tie").agg(F.first("copies").alias("_copies"))
-    taken = docs.select(packed(docs), F.xxhash64("doc_id", "text").alias("tie")).join(copies, "tie")
-    return unpacked(taken, copy=F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    rows = numbered(docs, "rows")
+    copies = mix_sources(rows.select("row.doc_id", "row.source", "row.text", "_row"), also=["_row"], **options)
+    taken = rows.join(copies.filter("copies > 0").select("_row", "copies"), "_row")
+    return unpacked(taken, copy=F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

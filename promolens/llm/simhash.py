@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from promolens.llm.common import lookup, stored
+from promolens.llm.common import lookup, numbered, stored
 from promolens.llm.components import connected_components
 
 BITS = 64
@@ -221,9 +221,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> Da
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id of each group of near duplicates.
+    """``docs`` with one row of each group of near duplicates: that of smallest doc_id.
 
-    Rows without a doc_id stay, and rows that repeat a doc_id share its fate.
+    A row without a doc_id comes after those with one; of rows that repeat a
+    doc_id, or have none, one stays.
     """
-    dropped = near_duplicates(docs, **options).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "row.text"), **options)
+    ids = rows.select("_row", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"]
+    kept = groups.withColumnRenamed("doc_id", "_row").join(ids, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select("row.*")

@@ -57,3 +57,13 @@ def test_mixed_documents_repeat_and_keep_their_columns(spark):
     assert mixed.columns == [*docs.columns, "copy"]
     assert sorted(r.doc_id for r in mixed.collect()) == [0, 1, 2, 3, 4, 5, 6]
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_that_are_alike_are_counted_one_by_one(spark):
+    row = (1, "one two three", "en", "a", 13, "")
+    docs = spark.createDataFrame([row] * 5 + [(2, "four five six", "en", "b", 13, "")] * 5, DOC)
+    copies = {}
+    for r in mix_sources(docs).collect():
+        copies[r.source] = copies.get(r.source, 0) + r.copies
+    taken = {r["source"]: r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()}
+    assert taken == copies and 0 < copies["a"] < 5 < copies["b"] < 10

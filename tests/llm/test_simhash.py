@@ -81,3 +81,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 5]
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_of_rows_that_share_or_lack_an_id_stays(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    docs = documents(spark, [text, "something else entirely here"])
+    no_id = documents(spark, ["a text that no other document has", text]).selectExpr("CAST(NULL AS long) doc_id", *docs.columns[1:])
+    kept = simhash.one_of_each(docs.union(docs).union(no_id).union(no_id)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text[:6]) for r in kept) == [(False, 0, "w0 w1 "), (False, 1, "someth"), (True, 0, "a text")]
