@@ -24,6 +24,7 @@ SUSPECT = {"n_symbols": 0.05, "n_capitals": 0.3, "n_dup_lines": 0.3, "n_repeat_w
 LEVELS = 100  # steps of severity between ordinary (0) and twice the suspect share
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
+OTHERS = None  # stands for all strata that have no cutoff of their own
 
 _TRAITS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_capitals long"
 
@@ -71,7 +72,7 @@ def false_rejection_bound(rejected: int, good: int, doubt: float) -> float:
     return high
 
 
-def certified_cutoffs(counts: dict[str, np.ndarray], risk: float, doubt: float) -> dict[str, int]:
+def certified_cutoffs(counts: dict[str, np.ndarray], risk: float, doubt: float) -> dict[str | None, int]:
     """The severity from which each stratum's documents are rejected.
 
     ``counts`` has, by stratum, how many labelled bad (row 0) and good (row 1)
@@ -79,10 +80,19 @@ def certified_cutoffs(counts: dict[str, np.ndarray], risk: float, doubt: float)
     and the first that fails ends the test, which needs no correction for
     their number; ``doubt`` is shared among the strata (Bonferroni).  Of the
     certified cutoffs, the one that parts bad from good best is taken, the
-    more lenient where two are alike.  A stratum with too few labels has none.
+    more lenient where two are alike; if none is, the cutoff is out of reach.
+
+    Strata with too few good labels to certify any cutoff are pooled under
+    ``OTHERS``, and the bound then holds for the pool, not for each of them.
     """
-    cutoffs = {}
-    for stratum, (bad, good) in counts.items():
+    def certifiable(good: np.ndarray) -> bool:
+        return false_rejection_bound(0, int(good.sum()), doubt / len(counts)) <= risk
+
+    groups: dict[str | None, np.ndarray] = {name: c for name, c in counts.items() if certifiable(c[1])}
+    if len(groups) < len(counts):
+        groups[OTHERS] = np.sum([c for name, c in counts.items() if name not in groups], axis=0)
+    cutoffs = dict.fromkeys(groups, LEVELS + 1)
+    for stratum, (bad, good) in groups.items():
         best = 0.0
         for cutoff in range(len(good) - 1, 0, -1):
             lost = int(good[cutoff:].sum())
@@ -100,7 +110,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     ``base_failed``: fewer than 50 words, or more than half of them inside
     repeated runs of three.  Other documents are rejected when their severity
     reaches the cutoff of their ``stratum``; with confidence ``1 - doubt`` no
-    cutoff rejects more than ``risk`` of the stratum's good documents.
+    cutoff rejects more than ``risk`` of the stratum's good documents.  Strata
+    with few labels or none share a cutoff, and this holds for them together.
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown);
     what reaches the session is one count per stratum, label and severity.
 
@@ -126,10 +137,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     return measured.withColumn("kept", ~F.col("base_failed") & ~_reached(certified_cutoffs(counts, risk, doubt)))
 
 
-def _reached(cutoffs: dict[str, int]) -> Column:
-    found = F.lit(False)
-    for name, cutoff in sorted(cutoffs.items()):
-        found = found | ((F.col("_stratum") == name) & (F.col("severity") >= cutoff))
+def _reached(cutoffs: dict[str | None, int]) -> Column:
+    found = F.col("severity") >= cutoffs.get(OTHERS, LEVELS + 1)
+    for name in sorted(cutoffs.keys() - {OTHERS}):
+        found = F.when(F.col("_stratum") == name, F.col("severity") >= cutoffs[name]).otherwise(found)
     return found
 
 

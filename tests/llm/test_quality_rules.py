@@ -59,3 +59,12 @@ def test_bad_documents_go_and_good_ones_stay(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(400))
     assert quality_rules.documents_of_quality(docs, labels.limit(0)).count() == 450
     assert quality_rules.documents_of_quality(docs.limit(0), labels).count() == 0
+
+
+def test_small_strata_share_a_cutoff():
+    good, bad = np.bincount([0] * 100, minlength=101), np.bincount([60] * 10, minlength=101)
+    few = {f"l{i}": np.array([bad, good]) for i in range(5)}
+    assert quality_rules.certified_cutoffs({"l0": few["l0"]}, 0.02, 0.05) == {quality_rules.OTHERS: 101}
+    assert quality_rules.certified_cutoffs(few, 0.02, 0.05) == {quality_rules.OTHERS: 60}
+    large = np.array([bad, good * 10])
+    assert quality_rules.certified_cutoffs({**few, "en": large}, 0.02, 0.05) == {"en": 60, quality_rules.OTHERS: 60}
