@@ -8,107 +8,67 @@ ending there that some item also has.
 from __future__ import annotations
 
 import re
+import uuid
+from array import array
 from collections.abc import Iterable
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.common import packed, unpacked
+from promolens.llm.common import numbered, packed, stored, unpacked
+from promolens.llm.suffix_automaton import SuffixAutomaton, words_of
 
-# Letters a-z, digits and all beyond ASCII make words; A-Z counts as a-z.
+# The words of ``words_of``, before A-Z are folded.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-# Benchmark text, in bytes, that one automaton holds.
-BLOCK_BYTES = 16 << 20
+# Benchmark text, in bytes, that one automaton holds; it takes about thirty times as much memory.
+BLOCK_BYTES = 8 << 20
 
 
-def normalised(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_FOLD).split()
-
-
-class SuffixAutomaton:
-    """All runs of words of some items, and the windows of ``window`` words among them."""
+class Windows:
+    """The windows of ``window`` consecutive words of some items, by the automaton state in which they end."""
 
     def __init__(self, items: Iterable[tuple[str, bytes | None]], window: int):
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        texts = [(name, words) for name, text in items if (words := normalised(text))]
-        for _, words in texts:
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
-        own: dict[int, dict[int, set[str]]] = {}
-        for name, words in texts:
-            n, state = min(window, len(words)), 0
-            for i, word in enumerate(words):
-                state = self.next[state][word]
-                if i >= n - 1:
-                    while self.length[self.link[state]] >= n:
-                        state = self.link[state]
-                    own.setdefault(state, {}).setdefault(n, set()).add(name)
+        texts = [(name, words) for name, text in items if (words := words_of(text))]
+        self.names = [name for name, _ in texts]
+        self.automaton = automaton = SuffixAutomaton([words for _, words in texts])
         self.shortest = min((min(window, len(words)) for _, words in texts), default=0)
-        # By state: the windows that end where it ends, by length, with their items.
-        self.windows: list[dict[int, set[str]]] = [{}] * len(self.next)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            above = self.windows[self.link[state]]
-            self.windows[state] = {**above, **own[state]} if state in own else above
-
-    def _extend(self, last: int, word: bytes) -> int:
-        following = self.next[last].get(word)
-        if following is not None:
-            return following if self.length[following] == self.length[last] + 1 else self._split(last, word, following)
-        new = self._state({}, 0, self.length[last] + 1)
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = new
-            last = self.link[last]
-        if last >= 0:
-            following = self.next[last][word]
-            exact = self.length[following] == self.length[last] + 1
-            self.link[new] = following if exact else self._split(last, word, following)
-        return new
-
-    def _split(self, last: int, word: bytes, following: int) -> int:
-        """Give the shorter runs of ``following`` a state of their own."""
-        new = self._state(dict(self.next[following]), self.link[following], self.length[last] + 1)
-        self.link[following] = new
-        while last >= 0 and self.next[last].get(word) == following:
-            self.next[last][word] = new
-            last = self.link[last]
-        return new
-
-    def _state(self, following: dict[bytes, int], link: int, length: int) -> int:
-        self.next.append(following)
-        self.link.append(link)
-        self.length.append(length)
-        return len(self.next) - 1
-
-    def spans(self, words: list[bytes]) -> tuple[list[int], set[str]]:
+        rows = array("i")
+        for number, (_, words) in enumerate(texts):
+            n = min(window, len(words))
+            for _, state in automaton.ends(words, n):
+                while automaton.length[automaton.link[state]] >= n:
+                    state = automaton.link[state]
+                rows.extend((state, n, number))
+        self.windows = np.unique(np.array(rows, "i").reshape(-1, 3), axis=0)
+        length, link = np.array(automaton.length), automaton.link
+        self.first = array("i", np.searchsorted(self.windows[:, 0], np.arange(len(length) + 1)).astype("i").tobytes())
+        # The nearest state, from a state up, that has windows; 0 if none has.
+        self.near = array("i", bytes(4 * len(length)))
+        for state in np.argsort(length, kind="stable")[1:].tolist():
+            self.near[state] = state if self.first[state + 1] > self.first[state] else self.near[link[state]]
+
+    def spans(self, words: list[bytes]) -> tuple[list[int], set[str | None]]:
         """Where windows occur in ``words``, as start, end, start, end, ..., and the items they are from."""
-        following, link, length, windows = self.next, self.link, self.length, self.windows
-        state = matched = 0
-        least = self.shortest or len(words) + 1
+        near, first, link = self.near, self.first, self.automaton.link
         spans: list[int] = []
-        items: set[str] = set()
-        for at, word in enumerate(words, 1):
-            reached = following[state].get(word)
-            while reached is None and state:
-                state = link[state]
-                matched = length[state]
-                reached = following[state].get(word)
-            if reached is None:
-                continue
-            state, matched = reached, matched + 1
-            if matched >= least:
-                for n, names in windows[state].items():
+        items: set[int] = set()
+        for end, state, matched in self.automaton.runs(words, self.shortest or len(words) + 1):
+            state = near[state]
+            while state:
+                for _, n, item in self.windows[first[state]:first[state + 1]].tolist():
                     if n <= matched:
-                        items |= names
-                        start = at - n
+                        items.add(item)
+                        start = end - n
                         while spans and start <= spans[-1]:
                             start = min(start, spans[-2])
                             del spans[-2:]
-                        spans += start, at
-        return spans, items
+                        spans += start, end
+                state = near[link[state]]
+        return spans, {self.names[item] for item in items}
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -117,59 +77,76 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     ``found`` has ``n_words``; ``spans``, the words inside any occurrence of a
     window of ``window`` consecutive item words, as start, end, ... (the end
     not included); and ``items``, the item_ids of those windows as sorted
-    text.  An item of fewer words is one window; one without words, or without
-    an id, matches nothing.  A null document has no words.
+    text.  An item of fewer words is one window; one without words matches
+    nothing, and one without an id is not listed.  A null document has no words.
 
-    The benchmark is read in blocks of about ``BLOCK_BYTES``, each held by one
-    automaton in every Python worker, and every document passes through each.
+    The benchmark is read in blocks of about ``BLOCK_BYTES``.  A worker holds
+    the automaton of one block at a time: documents pass through the first
+    block, then through each of the others, and what these find is joined.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    items = benchmark.filter("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary"))
-    found = [
-        _overlap(F.col("text"), [tuple(r) for r in items.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).collect()], window, docs)
-        for b in range(blocks)
-    ]
-    merged = found[0]
-    for more in found[1:]:
-        merged = F.pandas_udf(_merged, _FOUND)(merged, more)
-    return docs.withColumn("found", merged)
+    items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary"))
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
+    overlaps = [_overlap(F.col("text"), [tuple(r) for r in items.filter(block == b).collect()], window, docs) for b in range(blocks)]
+    if blocks == 1:
+        return docs.withColumn("found", overlaps[0])
+    rows = numbered(docs, "documents")
+    texts = rows.select("_row", F.col("row.text").alias("text"))
+    passes = [texts.select("_row", overlap.alias("more")).filter("size(more.spans) > 0") for overlap in overlaps[1:]]
+    more = stored(reduce(DataFrame.union, passes).groupBy("_row").agg(F.collect_list("more").alias("more")), "overlaps")
+    joined = rows.withColumn("text", F.col("row.text")).select("*", overlaps[0].alias("found")).join(more, "_row", "left")
+    both = F.struct(
+        "found.n_words",
+        F.pandas_udf(_joined_spans, "array<int>")(F.concat(F.array("found.spans"), F.col("more.spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.concat("found.items", F.flatten("more.items")))).alias("items"),
+    )
+    return unpacked(joined, found=F.when(F.col("more").isNull(), F.col("found")).otherwise(both))
+
+
+def _joined_spans(found: pd.Series) -> pd.Series:
+    """All spans as one list, those that overlap or adjoin as one span."""
+    rows = []
+    for lists in found:
+        spans: list[int] = []
+        for start, end in sorted(pair for one in (lists if lists is not None else ()) for pair in zip(one[::2], one[1::2])):
+            if spans and start <= spans[-1]:
+                spans[-1] = max(spans[-1], end)
+            else:
+                spans += start, end
+        rows.append(spans)
+    return pd.Series(rows, dtype=object)
 
 
 _FOUND = "n_words long, spans array<int>, items array<string>"
+# The windows that this worker process holds, with the name of their block.
+_held: tuple[str, Windows] | None = None
+
 
+def _windows(block: str, items: Broadcast, window: int) -> Windows:
+    global _held
+    if not _held or _held[0] != block:
+        _held = None
+        _held = block, Windows(items.value, window)
+    return _held[1]
 
-def _overlap(text: Column, items: list[tuple[str, bytes | None]], window: int, docs: DataFrame) -> Column:
-    held = docs.sparkSession.sparkContext.broadcast(items)
-    built: list[SuffixAutomaton] = []
+
+def _overlap(text: Column, items: list[tuple[str | None, bytes | None]], window: int, docs: DataFrame) -> Column:
+    held, block = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
 
     @F.pandas_udf(_FOUND)
     def overlap(texts: pd.Series) -> pd.DataFrame:
-        if not built:
-            built.append(SuffixAutomaton(held.value, window))
+        windows = _windows(block, held, window)
         rows = []
         for t in texts:
-            words = normalised(t)
-            spans, names = built[0].spans(words)
-            rows.append((len(words), spans, sorted(names)))
+            words = words_of(t)
+            spans, names = windows.spans(words)
+            rows.append((len(words), spans, sorted(names - {None})))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return overlap(text.cast("binary"))
 
 
-def _merged(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for n, one, other, names, more in zip(a["n_words"], a["spans"], b["spans"], a["items"], b["items"]):
-        spans: list[int] = []
-        for start, end in sorted([*zip(one[::2], one[1::2]), *zip(other[::2], other[1::2])]):
-            if spans and start <= spans[-1]:
-                spans[-1] = max(spans[-1], end)
-            else:
-                spans += start, end
-        rows.append((n, spans, sorted({*names, *more})))
-    return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-
 def hit_words(spans: Column) -> Column:
     """How many words lie in ``spans``: the ends less the starts."""
     signed = F.transform(spans, lambda x, i: F.when(i % 2 == 1, x).otherwise(-x))

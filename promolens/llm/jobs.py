@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm import (
-    decontamination, language, line_templates, mixing, page_text, quality_model, quality_rules, repeated_text, simhash,
+    decontamination, language, lexical_search, licences, line_templates, mixing, page_text, quality_model, quality_rules, repeated_text, simhash,
     url_rules,
 )
 from promolens.llm.common import table
@@ -95,3 +95,22 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_capitals", "severity",
     )
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names, and those whose texts it repeats."""
+    found = licences.find_licences(table(spark, root, "documents").select("doc_id", "text"))
+    first, named = F.col("licences.phrases.first"), F.col("licences.phrases.label")
+    labels = F.concat(named, F.col("licences.spans.label"))
+    covered = F.greatest(F.when(F.size(named) > 0, 1.0), F.array_max("licences.spans.covered"), F.lit(0.0))
+    return found.select(
+        "doc_id", "licences.n_words", F.size(first).cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"), F.array_max(first).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"), covered.alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for each item of the benchmark."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))

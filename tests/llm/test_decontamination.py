@@ -51,8 +51,8 @@ def test_automaton_against_every_run_of_words():
         text = lambda n: " ".join(draw.choice(letters) for _ in range(draw.randint(0, n)))
         items = [(str(i), text(9)) for i in range(draw.randint(0, 4))]
         doc, window = text(40), draw.randint(1, 5)
-        automaton = decontamination.SuffixAutomaton([(i, t.encode()) for i, t in items], window)
-        spans, names = automaton.spans(doc.encode().split())
+        windows = decontamination.Windows([(i, t.encode()) for i, t in items], window)
+        spans, names = windows.spans(doc.encode().split())
         assert (sum(spans[1::2]) - sum(spans[::2]), names) == brute(doc, items, window)[1:]
 
 
@@ -66,9 +66,16 @@ def test_text_is_cut_and_clean_documents_stay(spark):
     item = "the quick brown fox jumps over the lazy dog again and again"
     texts = ["Before it, é! The QUICK brown fox jumps over the lazy dog, again. After " + "it all " * 9, item, "Clean.\n", "", None]
     docs = documents(spark, texts)
-    bench = spark.createDataFrame([(1, item), (2, None), (None, "Clean")], "item_id int, text string")
+    bench = spark.createDataFrame([(1, item), (2, None), (3, ".")], "item_id int, text string")
     got = {r.doc_id: r for r in decontamination.decontaminated(docs, bench).collect()}
     assert got[0].text == "Before it, é! . After " + "it all " * 9 and got[0].n_chars == len(got[0].text)
     assert 1 not in got and [got[i].text for i in (2, 3, 4)] == texts[2:]
     assert decontamination.decontaminated(docs, bench.limit(0)).count() == 5
     assert decontamination.decontaminated(docs.limit(0), bench).count() == 0
+
+
+def test_items_without_an_id_count_but_are_not_listed(spark):
+    bench = spark.createDataFrame([(None, "one two three"), (7, "three four")], "item_id int, text string")
+    docs = documents(spark, ["so One two, three four five", "one two three", "one two"])
+    got = decontamination.benchmark_overlap(docs, bench).select("doc_id", "found.*").collect()
+    assert [tuple(r) for r in sorted(got)] == [(0, 6, [1, 5], ["7"]), (1, 3, [0, 3], []), (2, 2, [], [])]
