@@ -20,13 +20,10 @@ from pyspark.sql import functions as F
 from promolens import schemas
 from promolens.operators.campaigns import check_window
 from promolens.sources.catalog import create_zone, register_csv_table, register_data_table
-from promolens.sources.delimited import CSV_OPTIONS, CSV_READ_OPTIONS, typed_csv_scan, write_csv
+from promolens.sources.delimited import CSV_OPTIONS, CSV_READ_OPTIONS, ROWS_PER_FILE, typed_csv_scan, write_csv
 
 FACT_TABLE = "transaction_data"
-# Quoted text may hold line breaks, so a file of the text fact is read by one
-# task; it has this many rows at most.
-TEXT_ROWS_PER_FILE = 2_000_000
-TEXT_FACT_OPTIONS = {**CSV_READ_OPTIONS, "enforceSchema": "false", "multiLine": "true"}
+TEXT_FACT_OPTIONS = {**CSV_READ_OPTIONS, "enforceSchema": "false"}
 
 
 def _existing_days(spark: SparkSession, table: str, lo: int, hi: int) -> set[int]:
@@ -62,7 +59,7 @@ def refresh_fact_window(
         .partitionBy("day")
     )
     if text:
-        writer.options(**CSV_OPTIONS, maxRecordsPerFile=TEXT_ROWS_PER_FILE).csv(fact_path)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(fact_path)
         form = {"using": "csv", "options": TEXT_FACT_OPTIONS}
     else:
         writer.parquet(fact_path)
