@@ -11,8 +11,10 @@ does not depend on the order of additions.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,11 @@ from promolens.llm.common import stored
 from promolens.llm.suffix_automaton import words_of
 
 # A block has at most this many documents, and is closed once it has this many words.
-BLOCK_DOCS, BLOCK_WORDS = 1 << 14, 1 << 23
+BLOCK_DOCS, BLOCK_WORDS = 1 << 14, 1 << 22
 # An owner has the terms that more than this share of the documents hold, up to the next owner's share.
 OWNERS = (0.0, 1 / 64, 1 / 8)
+# Terms of items are marked by hash in so many slots before documents are inverted; this bounds what each task is sent.
+SLOTS = 1 << 20
 # Bundles of at most about this many items meet the lists of a block in one task.
 GROUP_ITEMS = 1000
 # A document's count of a term adds less than this for each unit of the term's weight.
@@ -36,37 +40,45 @@ MOST_IMPACT = 1_000_000
 _BUNDLE = "block long, group int, item long, terms array<binary>, weights array<long>, owners array<int>, places array<int>, scores array<long>"
 
 
-def _postings(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Posting lists by block and term: places of documents in the block and counts of the term.
+def _inverter(asked: bytearray) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Inverts documents into posting lists by block and term: places of documents in the block and counts of the term.
 
-    The empty term lists all documents of the block by ascending id, with their ids and sizes.
+    The empty term lists all documents of the block with their ids and sizes.
+    Terms whose slot in ``asked`` is 0 are in no item and have no list.
     """
-    docs: list[tuple[object, Counter]] = []
-    n_words, block = 0, TaskContext.get().partitionId() << 32
-
-    def inverted() -> pd.DataFrame:
-        docs.sort(key=lambda doc: (pd.isna(doc[0]), doc[0]) if not pd.isna(doc[0]) else (True, 0))
-        lists: dict[bytes, tuple[list[int], list[int]]] = {}
-        for place, (_, counts) in enumerate(docs):
-            for term, n in counts.items():
-                places, ns = lists.setdefault(term, ([], []))
-                places.append(place)
-                ns.append(n)
-        rows = [(block, term, places, ns, None) for term, (places, ns) in lists.items()]
-        ids = [None if pd.isna(name) else name for name, _ in docs]
-        rows.append((block, b"", list(range(len(docs))), [counts.total() for _, counts in docs], ids))
-        return pd.DataFrame(rows, columns=["block", "term", "places", "counts", "ids"])
-
-    for batch in batches:
-        for name, text in zip(batch["doc_id"], batch["text"]):
-            counts = Counter(words_of(text))
-            docs.append((name, counts))
-            n_words += counts.total()
-            if len(docs) == BLOCK_DOCS or n_words >= BLOCK_WORDS:
-                yield inverted()
-                docs, n_words, block = [], 0, block + 1
-    if docs:
-        yield inverted()
+
+    def blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = TaskContext.get().partitionId() << 32
+        lists: dict[bytes, tuple[array, array]] = {}
+        ids: list[object] = []
+        sizes = array("i")
+
+        def closed() -> pd.DataFrame:
+            rows = [(block, term, np.asarray(places), np.asarray(counts), None) for term, (places, counts) in lists.items()]
+            rows.append((block, b"", np.arange(len(ids), dtype="i4"), np.asarray(sizes), ids))
+            return pd.DataFrame(rows, columns=["block", "term", "places", "counts", "ids"])
+
+        n_words = 0
+        for batch in batches:
+            for name, text in zip(batch["doc_id"], batch["text"]):
+                words = words_of(text)
+                for term, n in Counter(words).items():
+                    if asked[crc32(term) % SLOTS]:
+                        if term not in lists:
+                            lists[term] = array("i"), array("i")
+                        places, counts = lists[term]
+                        places.append(len(ids))
+                        counts.append(n)
+                ids.append(None if pd.isna(name) else name)
+                sizes.append(len(words))
+                n_words += len(words)
+                if len(ids) == BLOCK_DOCS or n_words >= BLOCK_WORDS:
+                    yield closed()
+                    lists, ids, sizes, n_words, block = {}, [], array("i"), 0, block + 1
+        if ids:
+            yield closed()
+
+    return blocks
 
 
 def _owner(owner: int, n_docs: int, n_words: int, k: int, last: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -78,6 +90,8 @@ def _owner(owner: int, n_docs: int, n_words: int, k: int, last: bool) -> Callabl
         held = {bytes(term): at for at, term in enumerate(lists["term"])}
         everyone = lists.iloc[held.pop(b"")]
         sizes, ids = np.asarray(everyone["counts"], "i8"), everyone["ids"]
+        by_id = np.empty(len(ids), "i8")
+        by_id[sorted(range(len(ids)), key=lambda at: (ids[at] is None, ids[at]))] = np.arange(len(ids))
         length = 100 - 25 + 25 * sizes * n_docs // max(n_words, 1)
         impact = {}
         for term, at in held.items():
@@ -93,7 +107,7 @@ def _owner(owner: int, n_docs: int, n_words: int, k: int, last: bool) -> Callabl
                     total[places] += weight * gain
             places = np.flatnonzero(total)
             if last:
-                best = places[np.argsort(-total[places], kind="stable")[:k]]
+                best = places[np.lexsort((by_id[places], -total[places]))[:k]]
                 rows += [(b.item, ids[at], total[at]) for at in best]
                 continue
             if len(places) > k:
@@ -124,9 +138,12 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
         "item-terms",
     )
     wanted = terms.select("term").union(terms.sparkSession.range(1).select(F.lit(b""))).distinct()
+    asked_for = bytearray(SLOTS)
+    for row in terms.select((F.crc32("term") % SLOTS).alias("slot")).distinct().toLocalIterator():
+        asked_for[row.slot] = 1
     name = docs.schema["doc_id"].dataType.simpleString()
     lists = docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(
-        _postings, f"block long, term binary, places array<int>, counts array<int>, ids array<{name}>"
+        _inverter(asked_for), f"block long, term binary, places array<int>, counts array<int>, ids array<{name}>"
     )
     index = stored(lists.join(wanted, "term", "left_semi"), "index")
 
