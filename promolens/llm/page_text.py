@@ -38,8 +38,8 @@ BLOCKS = CONTAINERS | ASIDE | {
     "address", "blockquote", "caption", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "summary", "tbody", "tfoot", "th", "thead", "tr", "ul",
 }
-# Elements that no class sets aside.
-WHOLE = {"html", "body", "main", "article"}
+# Elements that no class or id sets aside.
+WHOLE = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6", "p"}
 # Words in classes, ids and roles that mark what surrounds an article.
 SURROUNDINGS = {
     "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -127,9 +127,12 @@ class Page:
                 if name == open_[-1].tag == "p" or name == open_[-1].tag == "li":
                     close(open_.pop())  # these end where the next one starts
                 above = open_[-1]
-                names = [(a or b or c) for _, a, b, c in _NAMED.findall(tag[3])] if tag[3] else []
-                words = {w.lower() for n in names for w in _WORDS.findall(n)}
-                own_header = name == "header" and any(e.tag == "article" for e in open_)
+                named = [(kind.lower(), a or b or c) for kind, a, b, c in _NAMED.findall(tag[3])] if tag[3] else []
+                names = [n for _, n in named]
+                within = any(e.tag in ("article", "main") for e in open_)
+                # Inside an article ids are targets of links and tell what a section is about.
+                words = {w.lower() for kind, n in named if kind != "id" or not within for w in _WORDS.findall(n)}
+                own_header = name == "header" and within
                 inner_article = name == "article" and any(e.tag == "article" for e in open_)  # such as a comment
                 by_tag = name in ASIDE and not own_header
                 marking = words & SURROUNDINGS if name not in WHOLE or inner_article else set()

@@ -1,5 +1,10 @@
+import html
+import re
+
 import pytest
+from corpus import rows_of
 
+from promolens.llm import jobs
 from promolens.llm.page_text import Page, main_text
 
 # Made-up pages of one host; the third has more comments than article.
@@ -68,3 +73,27 @@ def test_headings_and_sections_beside_the_largest_container_stay(opened, closed)
 def test_another_article_is_not_added():
     source = f"<body><main><article><h1>Title</h1><div>{'Long text. ' * 30}</div></article><article>Next story</article></main></body>"
     assert own_text(source) == "Title\n" + ("Long text. " * 30).strip()
+
+
+@pytest.mark.parametrize("part", [
+    '<section id="social-history"><p>{0}</p></section>', '<h2 id="search">{0}</h2>', '<header><h1>{0}</h1></header>', '<p class="notice">{0}</p>',
+])
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_no_word_hides_a_part_of_an_article(part, around):
+    body = ("Long text. " * 30).strip()
+    source = f"<body><header>Site</header><{around}>{part.format('One part.')}<div><p>{body}</p></div></{around}></body>"
+    assert own_text(source) == f"One part.\n{body}"
+
+
+def test_given_pages_against_their_article_element(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        source = {r["page_id"]: r["html"] or "" for r in rows_of(spark, root, "pages")}
+        compared = 0
+        for r in jobs.article_texts(spark, root).collect():
+            articles = re.findall(r"(?s)<article\b[^>]*>(.*?)</article>", source[r.page_id])
+            if len(articles) == 1:
+                inner = re.sub(r"(?s)<(script|style|aside|nav|form|footer)\b.*?</\1>", "", articles[0])
+                blocks = [" ".join(html.unescape(re.sub(r"<[^>]+>", "", b)).split()) for b in re.split(r"</?(?:p|h\d|div|li|ul|ol|blockquote|pre|section)\b[^>]*>", inner)]
+                assert r.text == "\n".join(b for b in blocks if b), source[r.page_id]
+                compared += 1
+        assert compared > 0
