@@ -1,13 +1,14 @@
 """Dropping boilerplate lines by log templates.
 
 Lines go down a tree of fixed depth: first by their number of words, then by
-their leading words.  At a leaf, the words that most of its different lines
-have at each place make up the leaf's template; where the lines vary, the
-template has a variable field.  A line that agrees with the template at most
-places is one of its instances, any other line is a template of its own.
-Words with a digit are variable everywhere.  Lines of few words have no
-variable fields, as they would agree by chance: each is a template of its own,
-digits included.
+their leading words.  A leaf holds any number of templates.  Each is seeded by a
+line; lines that agree with it at most places are its instances, and where they
+vary the template has a variable field.  Lines without a template seed the next
+ones, until no line agrees with a seed.  Only lines that agree on one of several
+stretches of words are compared, which loses none: lines that are alike enough
+differ at fewer places than there are stretches.  Words with a digit are
+variable everywhere.  Lines of few words have no variable fields, as they would
+agree by chance: each is a template of its own, digits included.
 
 A template that recurs in several documents is boilerplate: its lines stay in
 the first of these documents and go from the others.
@@ -15,10 +16,13 @@ the first of these documents and go from the others.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.common import lookup, packed, stored, unpacked
+from promolens.llm.components import connected_components
 
 FIELD = "<*>"
 LEADING_WORDS = 3
@@ -47,29 +51,43 @@ def _row() -> Column:
 
 
 def _instances(lines: DataFrame, variants: DataFrame, least_alike: float) -> DataFrame:
-    """``exact, n, leaf`` of the lines that are instances of their leaf's template.
+    """``exact, n, template`` of the lines that share a template with a different line.
 
     ``variants`` counts the different lines of each leaf; only leaves with
     more than one of them are looked at word by word.
     """
     leaves = stored(variants.groupBy("leaf").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("mixed")), "leaves")
-    texts = (
+    texts = stored(
         lookup(lines.select("leaf", "exact", "line"), leaves, "leaf", "n", F.col("exact"))
-        .filter("mixed").groupBy("leaf", "exact").agg(F.first("line").alias("line"))
-    )
-    words = stored(texts.select("leaf", "exact", F.posexplode(F.split("line", " ")).alias("place", "word")), "words")
-    common = (
-        words.groupBy("leaf", "place", "word").count()
-        .groupBy("leaf", "place").agg(F.max(F.struct("count", "word")).alias("most"), F.sum("count").alias("n"))
-        .select(F.xxhash64("leaf", "place").alias("where"), "n", F.col("most.word").alias("common"))
+        .filter("mixed").groupBy("exact", "leaf").agg(F.first("line").alias("line")).withColumn("words", F.split("line", " ")).drop("line"),
+        "different-lines",
     )
-    placed = words.select("exact", "leaf", "word", F.xxhash64("leaf", "place").alias("where"))
-    agree = F.avg((F.col("word") == F.col("common")).cast("double"))
-    return (
-        lookup(placed, stored(common, "common-words"), "where", "n", F.col("exact"))
-        .groupBy("leaf", "exact").agg(agree.alias("alike")).filter(F.col("alike") >= least_alike)
-        .join(variants, ["leaf", "exact"]).select("exact", "n", "leaf")
+    same = connected_components(_links(texts, least_alike))
+    members = same.select(F.col("node").alias("exact"), F.col("root").alias("template"))
+    named = members.union(same.select("root", "root").distinct())
+    return variants.groupBy("exact").agg(F.sum("n").alias("n")).join(named, "exact")
+
+
+def _links(texts: DataFrame, least_alike: float) -> DataFrame:
+    """``a, b``: a line and the seed of a template that it is an instance of."""
+    n_words = F.size("words")
+    stretches = (F.floor((1 - least_alike) * n_words + 1e-9) + 1).cast("int")
+    width = F.floor((n_words - LEADING_WORDS) / stretches).cast("int")
+    stretch = F.transform(
+        F.sequence(F.lit(0), stretches - 1), lambda at: F.xxhash64("leaf", at, F.slice("words", LEADING_WORDS + 1 + at * width, width))
     )
+    rest = stored(texts.select("exact", F.explode(stretch).alias("stretch")), "stretches")
+    links = []
+    while True:
+        seeds = rest.groupBy("stretch").agg(F.min("exact").alias("seed"), F.count("*").alias("n")).filter("n > 1")
+        seeds = stored(seeds.join(texts.select(F.col("exact").alias("seed"), F.col("words").alias("of_seed")), "seed"), "seeds")
+        compared = lookup(rest, seeds, "stretch", "n", F.col("exact")).filter("seed != exact").join(texts.select("exact", "words"), "exact")
+        agree = F.size(F.filter(F.zip_with("words", "of_seed", lambda a, b: a == b), lambda same: same))
+        found = stored(compared.select("exact", "stretch", "seed", (agree >= least_alike * n_words - 1e-9).alias("alike")), "compared-lines")
+        links.append(found.filter("alike").select(F.col("exact").alias("a"), F.col("seed").alias("b")))
+        rest = found.filter("NOT alike").select("exact", "stretch")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, links)
 
 
 def recurring_lines(docs: DataFrame, least_words: int = 5, least_alike: float = 0.8) -> DataFrame:
@@ -86,7 +104,7 @@ def recurring_lines(docs: DataFrame, least_words: int = 5, least_alike: float =
     instances = stored(_instances(lines, variants, least_alike), "instances")
     named = stored(
         lookup(placed.drop("leaf"), instances, "exact", "n", F.col("doc"))
-        .select("doc", "doc_id", "at", F.coalesce("leaf", "exact").alias("template")),
+        .select("doc", "doc_id", "at", F.coalesce("template", "exact").alias("template")),
         "templates",
     )
     first = (

@@ -1,5 +1,11 @@
-from corpus import documents
+import re
+from collections import defaultdict
+from itertools import combinations
 
+import pytest
+from corpus import documents, rows_of
+
+from promolens.llm.common import table
 from promolens.llm.line_templates import without_recurring_lines
 
 
@@ -33,3 +39,55 @@ def test_short_lines_go_where_they_recur_word_for_word(spark):
     docs = documents(spark, ["All rights reserved.\nPage 1\nHome", "All  rights reserved.\nPage 2\n\nHouse", "Home\nPage 1\nAll rights kept."])
     got = {r.doc_id: r.text for r in without_recurring_lines(docs).collect()}
     assert got == {0: "All rights reserved.\nPage 1\nHome", 1: "Page 2\n\nHouse", 2: "All rights kept."}
+
+
+def test_a_leaf_holds_several_templates(spark):
+    # Made-up notices of twelve words; both kinds begin with the same three.
+    one = [f"this page was written by our dear friend {who} in the spring" for who in ("Ada", "Bo", "Cy", "Di")]
+    two = [f"this page was last seen {when} by readers from all other countries" for when in ("today", "monthly", "often", "never")]
+    own = [f"{w} begins the text of a document that nobody else has {w}" for w in ("Red", "Green", "Blue", "Black")]
+    docs = documents(spark, [f"{a}\n{b}\n{c}" for a, b, c in zip(own, one, two)])
+    got = {r.doc_id: r.text for r in without_recurring_lines(docs.filter("doc_id > 0").union(docs.filter("doc_id = 0"))).collect()}
+    assert got[0] == f"{own[0]}\n{one[0]}\n{two[0]}"
+    assert sum(len(got[i].split("\n")) - 1 for i in (1, 2, 3)) == 0
+
+
+def brute(texts, least_alike=0.8):
+    """Texts without lines that an earlier document has, or one that is alike, or one alike to that, and so on."""
+    places = defaultdict(list)
+    for doc in sorted(texts):
+        for at, line in enumerate((texts[doc] or "").split("\n")):
+            words = re.sub("[\t\x0b\x0c\r ]+", " ", line).strip(" ").split(" ")
+            if words != [""]:
+                places[tuple(words if len(words) < 5 else ["<*>" if re.search("[0-9]", w) else w for w in words])].append((doc, at))
+    root = {words: words for words in places}
+
+    def find(words):
+        while root[words] != words:
+            words = root[words]
+        return words
+
+    leaves = defaultdict(list)
+    for words in places:
+        if len(words) >= 5:
+            leaves[len(words), words[:3]].append(words)
+    for leaf in leaves.values():
+        for a, b in combinations(leaf, 2):
+            if sum(x == y for x, y in zip(a, b)) >= least_alike * len(a) - 1e-9:
+                root[find(a)] = find(b)
+    groups = defaultdict(list)
+    for words, where in places.items():
+        groups[find(words)] += where
+    gone = {(doc, at) for where in groups.values() for doc, at in where if doc > min(where)[0]}
+    return {
+        doc: None if text is None else "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) not in gone)
+        for doc, text in texts.items()
+    }
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_lines_of_all_documents(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    texts = {r["doc_id"]: r["text"] for r in rows_of(spark, root, "documents")}
+    got = {r.doc_id: r.text for r in without_recurring_lines(table(spark, root, "documents")).collect()}
+    assert got == brute(texts)
