@@ -29,7 +29,10 @@ LEADING_WORDS = 3
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc, doc_id, at, line, leaf, exact`` for each line with a word; one of fewer than ``least_words`` has a leaf to itself."""
+    """``doc, doc_id, at, words, leaf, exact`` for each line with a word; one of fewer than ``least_words`` has a leaf to itself.
+
+    ``words`` are hashes, which take a fraction of the room.
+    """
     text, line = F.col("text"), F.col("line")
     spaced = F.when(text.rlike("[\t\x0b\x0c\r]"), F.translate(text, "\t\x0b\x0c\r", "    ")).otherwise(text)
     single = F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line)
@@ -42,7 +45,10 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
         .select("doc", "doc_id", "at", F.trim(single).alias("line"))
         .filter(line != "")
         .select("doc", "doc_id", "at", masked.alias("line"), n_words.alias("n_words"))
-        .select("doc", "doc_id", "at", "line", F.xxhash64("n_words", start).alias("leaf"), F.xxhash64("line").alias("exact"))
+        .select(
+            "doc", "doc_id", "at", F.when(~short, F.transform(F.split(line, " "), lambda word: F.hash(word))).alias("words"),
+            F.xxhash64("n_words", start).alias("leaf"), F.xxhash64("line").alias("exact"),
+        )
     )
 
 
@@ -58,8 +64,8 @@ def _instances(lines: DataFrame, variants: DataFrame, least_alike: float) -> Dat
     """
     leaves = stored(variants.groupBy("leaf").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("mixed")), "leaves")
     texts = stored(
-        lookup(lines.select("leaf", "exact", "line"), leaves, "leaf", "n", F.col("exact"))
-        .filter("mixed").groupBy("exact", "leaf").agg(F.first("line").alias("line")).withColumn("words", F.split("line", " ")).drop("line"),
+        lookup(lines.filter("words IS NOT NULL").select("leaf", "exact", "words"), leaves, "leaf", "n", F.col("exact"))
+        .filter("mixed").groupBy("exact", "leaf").agg(F.first("words").alias("words")),
         "different-lines",
     )
     same = connected_components(_links(texts, least_alike))
@@ -99,7 +105,7 @@ def recurring_lines(docs: DataFrame, least_words: int = 5, least_alike: float =
     an id never are.
     """
     lines = stored(_lines(docs.select("doc_id", "text"), least_words), "lines")
-    placed = lines.drop("line")
+    placed = lines.drop("words")
     variants = stored(placed.groupBy("leaf", "exact").agg(F.count("*").alias("n")), "variants")
     instances = stored(_instances(lines, variants, least_alike), "instances")
     named = stored(

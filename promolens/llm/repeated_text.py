@@ -6,8 +6,9 @@ the passages that start in a piece all hold the same landmark: the run of bytes
 with the smallest hash among those inside.  The landmark depends on the
 passage alone, hence equal passages are always in pieces with equal landmarks.
 Equal pieces are counted once, a landmark that occurs once settles its piece,
-and pieces that differ but share a landmark meet in a shard, whose suffix array
-tells which of their passages are repeated.
+and of the pieces that differ but share a landmark, those that agree on enough
+bytes around it meet in a shard, whose suffix array tells which of their
+passages are repeated.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from promolens.llm.common import lookup, packed, stored, unpacked
 from promolens.llm.suffixes import sorted_suffixes
 
 LANDMARK = 32
-# Bytes of a text that are cut at once, and bytes of different pieces in a shard.
+# Bytes of a text that are cut at once, of pieces that are sorted at once, and of pieces that a task gets.
 CUT_BYTES = 1 << 16
 SHARD_BYTES = 1 << 20
+TASK_BYTES = 1 << 26
 # A landmark with more different pieces is left to a count of its passages.
-MOST_KINDS = 2000
+MOST_KINDS = 100_000
 
 _SPREAD = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -101,15 +103,87 @@ def repeated_in_shard(texts: list[bytes], copies: np.ndarray, length: int) -> li
     return [part.tolist() for part in np.split(at[order], np.searchsorted(piece[order], np.arange(1, len(texts))))]
 
 
+def may_repeat(texts: list[bytes], landmarks: np.ndarray, length: int, parts: int = 24) -> tuple[np.ndarray, np.ndarray]:
+    """The part (first, end) of each piece that can hold a passage which another piece of its landmark has too.
+
+    Equal passages agree on the ``length - LANDMARK`` bytes around the
+    landmark, of which some number stands before it.  Rounded down to one of
+    ``parts`` steps, that number tells a stretch on which both pieces agree.
+    Passages around a stretch that no other piece has are not repeated; where
+    none are left, first is end.
+    """
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    firsts = np.append(0, ends[:-1])
+    size = 1 << int(len(data)).bit_length()
+    up, down = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
+    sums = np.append(np.uint64(0), np.cumsum(_SPREAD[data] * up[:len(data)]))
+    runs = _mixed((sums[LANDMARK:] - sums[:-LANDMARK]) * down[:len(data) - LANDMARK + 1])
+    low = np.uint64((1 << 18) - 1)
+    marks = np.flatnonzero((runs | low) == np.repeat(landmarks.view(np.uint64) | low, ends - firsts)[:len(runs)])
+    # Its landmark is where the run stands first in a piece.
+    piece, first = np.unique(np.searchsorted(ends, marks, side="right"), return_index=True)
+    mark = marks[first]
+    around = length - LANDMARK
+    step = -(-around // parts)
+    found = []
+    for part in range(parts):
+        start = mark - step * part
+        end = mark + LANDMARK + max(around - step * (part + 1), 0)
+        inside = np.flatnonzero((start >= firsts[piece]) & (end <= ends[piece]))
+        same = _mixed((sums[end[inside]] - sums[start[inside]]) * down[start[inside]] + np.uint64(part))
+        found.append((same, inside, np.full(len(inside), part)))
+    same, inside, part = (np.concatenate(column) for column in zip(*found))
+    _, group, count = np.unique(same, return_inverse=True, return_counts=True)
+    shared = count[group] > 1
+    inside, part = inside[shared], part[shared]
+    first, end = np.full(len(texts), len(data)), np.zeros(len(texts), np.int64)
+    np.minimum.at(first, piece[inside], mark[inside] - step * (part + 1))
+    np.maximum.at(end, piece[inside], mark[inside] - step * part + length)
+    first, end = np.maximum(first, firsts) - firsts, np.minimum(end, ends) - firsts
+    return first, np.maximum(first, end)
+
+
+def _whole_landmarks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, sorted by landmark, in frames that each hold all rows of their landmarks."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        last = batch["landmark"].iat[-1] if len(batch) else None
+        done = batch["landmark"] != last
+        if done.any():
+            yield pd.concat([*held, batch[done]], ignore_index=True)
+            held = []
+        elif held and held[-1]["landmark"].iat[-1] != last:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        held.append(batch[~done])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
-    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        some = list(batches)
-        if some:
-            shard = pd.concat(some, ignore_index=True)
-            at = repeated_in_shard(list(shard["text"]), shard["copies"].to_numpy(), length)
-            yield pd.DataFrame({"kind": shard["kind"], "copies": shard["copies"], "at": pd.Series(at, shard.index, dtype=object)})
+    """``kind, copies, at`` of pieces with repeated passages, sorted shard by shard."""
 
-    return pieces.select("kind", "copies", "text").mapInPandas(sort, "kind long, copies long, at array<int>")
+    def settled(shard: pd.DataFrame) -> pd.DataFrame:
+        found = repeated_in_shard(list(shard["text"]), shard["copies"].to_numpy(), length)
+        at = [[first + place for place in places] for first, places in zip(shard["first"], found)]
+        return pd.DataFrame({"kind": shard["kind"], "copies": shard["copies"], "at": pd.Series(at, shard.index, dtype=object)})
+
+    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for some in _whole_landmarks(batch for batch in batches if len(batch)):
+            first, end = may_repeat(list(some["text"]), some["landmark"].to_numpy(), length)
+            some = some.assign(first=first, text=[text[a:b] for text, a, b in zip(some["text"], first, end)])[end - first >= length]
+            if len(some):
+                waiting.append(some)
+                size += int(some["text"].map(len).sum())
+            if size >= SHARD_BYTES:
+                yield settled(pd.concat(waiting, ignore_index=True))
+                waiting, size = [], 0
+        if waiting:
+            yield settled(pd.concat(waiting, ignore_index=True))
+
+    columns = pieces.select("landmark", "kind", "copies", "text").sortWithinPartitions("landmark")
+    return columns.mapInPandas(sort, "kind long, copies long, at array<int>")
 
 
 def _by_count(pieces: DataFrame, length: int) -> DataFrame:
@@ -149,7 +223,7 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         "shared-pieces",
     )
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
     settled = (
         _in_shards(texts.filter(F.col("different") <= MOST_KINDS).repartition(shards, "landmark"), length)
         .unionByName(_by_count(texts.filter(F.col("different") > MOST_KINDS), length))

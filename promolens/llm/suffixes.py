@@ -129,7 +129,7 @@ def _induced(
     never = np.iinfo(np.int32).max
     gift = np.append(never, np.where(wanted, 2 * key[text], never)[:-1]).astype(np.int32)  # key of the suffix one longer
     latest = np.full(len(key), -1)  # by key, the last place that gave a suffix
-    out, done, used, n = [], 0, 0, 1024
+    out, done, used, n = [], 0, 0, 256
     before_at, before_key = -1, -2
     while True:
         waiting, runs = queue.first(n)
@@ -166,7 +166,7 @@ def _induced(
         minima.add(lcp, done)
         out.append((at, lcp.astype(np.int16), is_seed))
         done += end
-        n = min(max(1024, 2 * end), 1 << 17)
+        n = min(max(256, 2 * end), 1 << 17)
     return tuple(np.concatenate(column) for column in zip(*out))
 
 

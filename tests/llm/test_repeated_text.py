@@ -71,3 +71,19 @@ def test_suffixes_are_sorted_with_their_shared_prefixes(monkeypatch, in_memory):
         for a, b, k in zip(order, order[1:], shared[1:]):
             same = next(i for i in range(n) if whole[a + i] != whole[b + i])
             assert k == min(same, 50)
+
+
+def test_only_parts_without_a_repeated_passage_are_left_out():
+    draw = np.random.default_rng(6)
+    noise = lambda n: bytes(draw.integers(97, 101, n, np.uint8))
+    shared = [noise(n) for n in (199, 200, 201, 320)]
+    texts = [noise(draw.integers(0, 300)) + shared[i % 4] + noise(draw.integers(0, 300)) for i in range(200)]
+    found = {t[start:start + n + 199]: mark for t in texts for start, n, mark, _ in repeated_text.pieces_of(t, 200).T}
+    pieces, marks = zip(*sorted(found.items(), key=lambda p: p[1]))
+    starts = Counter(p[i:i + 200] for p in pieces for i in range(len(p) - 199))
+    left = 0
+    for piece, first, end in zip(pieces, *repeated_text.may_repeat(list(pieces), np.array(marks), 200)):
+        repeated = [i for i in range(len(piece) - 199) if starts[piece[i:i + 200]] > 1]
+        assert not repeated or first <= repeated[0] and repeated[-1] + 200 <= end <= len(piece)
+        left += max(end - first - 199, 0)
+    assert left < 0.5 * sum(len(piece) - 199 for piece in pieces)
