@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.plans import campaign_reports as kr
 from promolens.plans import coupon_effects as ce
 from promolens.plans import coupon_reports as cr
-from promolens.plans import matched_control
+from promolens.plans import matched_control, shared_credit
 from promolens.plans import sales_reports as sr
 from promolens.plans.context import Retail
 
@@ -203,3 +203,8 @@ def store_brand_pivot(spark: SparkSession, root: str) -> DataFrame:
 def campaign_matched_control_lift(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
     return matched_control.matched_control_lift(r.lines, r.clean("campaign_desc"), r.raw.campaign_table)
+
+
+def campaign_shared_credit(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return shared_credit.campaign_shared_credit(r.fact, r.clean("campaign_desc"), r.raw.campaign_table)
