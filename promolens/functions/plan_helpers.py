@@ -1,5 +1,4 @@
-"""Plan fragments reused across operators: size-checked broadcast, skew-safe
-top-k, keep-one-row-per-key, and an exact distributed rank count.
+"""Plan fragments reused across operators: skew-safe top-k, keep-one-row-per-key, and an exact distributed rank count.
 
 Each one is written so that no single task or the driver ever holds an
 unbounded group: hot keys are pre-aggregated map-side or spread with a salt.
@@ -14,21 +13,6 @@ from pyspark.sql import functions as F
 
 from promolens.session import shared_dir
 
-# Largest dimension, in rows, that operators broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
-
-    The check is a bounded probe (``limit(max_rows + 1).count()``), so it
-    never scans more than the bound.  Beyond it the frame is returned as is
-    and the join shuffles; adaptive execution may still broadcast it from
-    measured sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """One row per key: the first when sorted by ``order_cols`` ascending,

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import MONEY, abs_money_sum, cents, money_sum, ratio, zero_money
-from promolens.functions.plan_helpers import broadcast_if_small
 from promolens.operators.campaigns import CAMPAIGN_INTERVALS_SQL, CLEAN_CAMPAIGN_DESC_SQL, campaign_intervals
 from promolens.plans.coupon_reports import FACT_CTE
 from promolens.session import shared_dir
@@ -36,20 +35,12 @@ def _attributed(fact: DataFrame) -> DataFrame:
 
 def overlapping_campaign_pairs(campaign_desc: DataFrame) -> DataFrame:
     """Pairs a < b of cleaned campaigns whose intervals share a day, with the
-    number of shared days.  A join of the (size-checked, broadcast) campaign
-    dimension with itself on an interval condition."""
-    iv = campaign_intervals(campaign_desc).select("campaign", "lo", "hi")
-    a = iv.alias("a")
-    # A non-equi join: broadcasting the checked side keeps it a nested loop
-    # over the broadcast rows instead of a cartesian product.
-    b = broadcast_if_small(iv).alias("b")
-    first = F.greatest(F.col("a.lo"), F.col("b.lo"))
-    last = F.least(F.col("a.hi"), F.col("b.hi"))
-    return a.join(b, (F.col("a.campaign") < F.col("b.campaign")) & (first <= last)).select(
-        F.col("a.campaign").alias("campaign_a"),
-        F.col("b.campaign").alias("campaign_b"),
-        (last - first + F.lit(1)).cast("int").alias("overlap_days"),
-    )
+    number of shared days: campaigns meet on each day they run, by an equi-join."""
+    iv = campaign_intervals(campaign_desc)
+    days = iv.select("campaign", F.explode(F.sequence("lo", "hi")).alias("day"))
+    a, b = (days.withColumnRenamed("campaign", name) for name in ("campaign_a", "campaign_b"))
+    shared = a.join(b, "day").where(F.col("campaign_a") < F.col("campaign_b"))
+    return shared.groupBy("campaign_a", "campaign_b").agg(F.count(F.lit(1)).cast("int").alias("overlap_days"))
 
 
 def campaign_overlap(campaign_desc: DataFrame, campaign_table: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def per_basket(fact: DataFrame) -> DataFrame:
     )
 
 
+def product_sales(fact: DataFrame, *keys: str) -> DataFrame:
+    """Sales and lines by product (and ``keys``): summed up before the catalogue is joined, so that few rows meet it."""
+    return fact.groupBy(*keys, "product_id").agg(money_sum("sales_value").alias("sales"), F.count(F.lit(1)).alias("lines"))
+
+
 def with_product(fact: DataFrame, product: DataFrame, *cols: str, how: str = "left") -> DataFrame:
     """Fact lines with columns of their cleaned product (null when missing).
 
@@ -112,9 +117,9 @@ def department_coupon_lift(fact: DataFrame, product: DataFrame) -> DataFrame:
 def department_sales_share(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Each department's sales, lines and share of total sales."""
     per_dept = (
-        with_product(fact, product, "department")
+        with_product(product_sales(fact), product, "department")
         .groupBy("department")
-        .agg(money_sum("sales_value").alias("sales"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("sales").cast(MONEY).alias("sales"), F.sum("lines").alias("lines"))
     )
     # The aggregate has one row per department, a bounded dimension.
     total = F.sum("sales").over(Window.partitionBy())
@@ -277,15 +282,17 @@ def demographic_coupon_response(fact: DataFrame, hh_demographic: DataFrame) -> D
 
 def brand_coupon_mix(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Private and national brands by sales, coupon lines and attributed lines."""
+    counts = ["lines", "coupon_lines", "attributed_lines"]
+    per_product = fact.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        money_sum("sales_value").alias("sales"),
+        F.count_if(is_coupon_line("coupon_disc")).alias("coupon_lines"),
+        F.count_if(F.col("campaign").isNotNull()).alias("attributed_lines"),
+    )
     return (
-        with_product(fact, product, "brand")
+        with_product(per_product, product, "brand")
         .groupBy("brand")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            money_sum("sales_value").alias("sales"),
-            F.count_if(is_coupon_line("coupon_disc")).cast("long").alias("coupon_lines"),
-            F.count_if(F.col("campaign").isNotNull()).cast("long").alias("attributed_lines"),
-        )
+        .agg(F.sum("sales").cast(MONEY).alias("sales"), *(F.sum(c).alias(c) for c in counts))
         .select(
             "brand",
             "lines",

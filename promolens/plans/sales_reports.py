@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.columns import MONEY, cents, money_sum, ratio, zero_money
+from promolens.functions.columns import MONEY, money_sum, ratio, zero_money
 from promolens.functions.plan_helpers import count_strictly_below_by, top_k_per_group
 from promolens.session import shared_dir
-from promolens.plans.coupon_reports import CLEAN_PRODUCT_SQL, FACT_CTE, per_basket, with_product
+from promolens.plans.coupon_reports import CLEAN_PRODUCT_SQL, FACT_CTE, per_basket, product_sales, with_product
 
 
 def sales_rollup_by_department(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Sales and lines by (department, commodity), department subtotals and a
     grand total, told apart by ``level`` rather than by nulls."""
     detail = (
-        with_product(fact, product, "department", "commodity_desc")
+        with_product(product_sales(fact), product, "department", "commodity_desc")
         .groupBy("department", "commodity_desc")
-        .agg(F.sum(cents("sales_value")).alias("sales"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
     )
     rolled = detail.rollup("department", "commodity_desc").agg(
         F.sum("sales").alias("sales"),
@@ -63,12 +63,7 @@ def top_products_by_department(fact: DataFrame, product: DataFrame, k: int = 10)
     ``k`` per department in two salted passes so a large department never
     sorts in a single task.
     """
-    per_product = (
-        with_product(fact, product, "department", how="inner")
-        .where(F.col("department").isNotNull())
-        .groupBy("department", "product_id")
-        .agg(money_sum("sales_value").alias("sales"), F.count(F.lit(1)).alias("lines"))
-    )
+    per_product = with_product(product_sales(fact), product, "department", how="inner").where(F.col("department").isNotNull())
     top = top_k_per_group(
         per_product,
         ["department"],
@@ -272,11 +267,11 @@ def store_brand_pivot(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
     kinds = ["private_sales", "national_sales", "other_sales"]
     pivoted = (
-        with_product(fact, product, "brand")
+        with_product(product_sales(fact, "store_id"), product, "brand")
         .withColumn("_kind", kind)
         .groupBy("store_id")
         .pivot("_kind", kinds)
-        .agg(F.sum(cents("sales_value")))
+        .agg(F.sum("sales"))
     )
     return pivoted.select("store_id", *[zero_money(F.col(k)).cast(MONEY).alias(k) for k in kinds])
 

@@ -22,7 +22,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # holds about 200 MB (for example 20,000 for 4 TB of shuffled data); adaptive
 # execution then coalesces small ones and splits skewed ones.  Scans cut files
 # into 256 MB splits.  Broadcasts the planner chooses on its own stay under
-# 64 MB; explicit broadcasts in this package are preceded by a row count.
+# 64 MB; explicit ones are of tables with a bounded number of rows.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
