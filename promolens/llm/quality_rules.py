@@ -9,7 +9,7 @@ bound keeps the share of good documents that would be rejected within the risk.
 from __future__ import annotations
 
 from collections import Counter
-from math import exp, lgamma, log, log1p
+from math import exp, isqrt, lgamma, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -59,16 +59,29 @@ def text_traits(text: Column) -> Column:
     return F.pandas_udf(_traits, _TRAITS)(text.cast("binary"))
 
 
+def chance_of_as_few(rejected: int, good: int, share: float) -> float:
+    """How likely at most ``rejected`` of ``good`` are, for a ``share`` of at least ``rejected / good``.
+
+    The likeliest count comes first.  Counts further below it than
+    10 standard deviations add nothing that a double could hold, so the work
+    grows with the square root of ``rejected``.
+    """
+    if rejected >= good or share >= 1:
+        return float(rejected >= good)
+    last = lgamma(good + 1) - lgamma(rejected + 1) - lgamma(good - rejected + 1) + rejected * log(share) + (good - rejected) * log1p(-share)
+    k = np.arange(rejected, max(0, rejected - 10 * isqrt(rejected) - 50), -1, dtype=float)
+    fewer = np.cumprod(k / (good - k + 1) * ((1 - share) / share))
+    return exp(last) * (1 + float(fewer.sum()))
+
+
 def false_rejection_bound(rejected: int, good: int, doubt: float) -> float:
     """The exact (Clopper-Pearson) upper bound on a share of which ``rejected`` of ``good`` were seen."""
     if rejected >= good:
         return 1.0
-    ways = [lgamma(good + 1) - lgamma(k + 1) - lgamma(good - k + 1) for k in range(rejected + 1)]
     low, high = rejected / good, 1.0
     for _ in range(40):
         p = (low + high) / 2
-        as_few = sum(exp(w + k * log(p) + (good - k) * log1p(-p)) for k, w in enumerate(ways)) if p < 1 else 0
-        low, high = (p, high) if as_few > doubt else (low, p)
+        low, high = (p, high) if chance_of_as_few(rejected, good, p) > doubt else (low, p)
     return high
 
 

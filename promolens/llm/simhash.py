@@ -207,16 +207,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> Da
     which is linked like any other.  ``component_id`` is the smallest doc_id
     that can be reached over links of at most ``most_bits`` differing bits,
     the document's own included; it is null only where none has an id.
+    Documents without an id link others all the same, and rows that share an
+    id are judged each by its own text.
 
     Equal fingerprints are one node throughout, so copies never multiply work.
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
-    classes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "classes")
-    roots = connected_components(similar_prints(classes.filter("node IS NOT NULL"), most_bits))
-    components = stored(
-        classes.join(roots, "node", "left").select("print", "n", F.coalesce("root", "node").alias("component_id")),
-        "components",
-    )
+    # Classes are linked by numbers of their own: ids can be missing, or shared by unlike texts.
+    classes = prints.groupBy("print").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
+    roots = connected_components(similar_prints(classes, most_bits))
+    rooted = stored(classes.join(roots, "node", "left").select("print", "n", "id", F.coalesce("root", "node").alias("root")), "rooted")
+    smallest = stored(rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("classes")), "smallest")
+    components = stored(lookup(rooted, smallest, "root", "classes", F.col("print")).select("print", "n", "component_id"), "components")
     return lookup(prints, components, "print", "n", F.col("doc_id"))
 
 

@@ -1,4 +1,5 @@
 import re
+import time
 from math import comb
 
 import numpy as np
@@ -38,6 +39,14 @@ def test_bound_is_the_exact_binomial_one():
     assert quality_rules.false_rejection_bound(5, 5, 0.05) == 1
 
 
+def test_bound_over_a_billion_labels_is_quick():
+    start = time.perf_counter()
+    p = quality_rules.false_rejection_bound(20_000_000, 10**9, 0.05)
+    assert time.perf_counter() - start < 1
+    # So many labels are as good as normally distributed.
+    assert p == pytest.approx(0.02 + 1.6449 * (0.02 * 0.98 / 10**9) ** 0.5, rel=1e-6)
+
+
 def test_cutoffs_keep_the_risk_on_unseen_documents():
     draw = np.random.default_rng(3)
     broken = 0

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from corpus import documents, rows_of
+from pyspark.sql import Row
 from xxhash import xxh64_intdigest
 
 from promolens.llm import jobs, simhash
@@ -44,6 +45,19 @@ def test_groups_of_near_duplicates(spark, folder, request):
     assert sorted(map(tuple, got)) == sorted((i, f"{p:016x}", groups[i]) for i, p in prints.items())
 
 
+def test_ids_that_are_missing_or_shared(spark, monkeypatch):
+    """Fingerprints are given here, so that the links are known: 0 - 15 - 255 is a chain, the others are far away."""
+    far, farther = 0x7FFF_0000_0000_0000, 0x0000_7FFF_0000_0000
+    monkeypatch.setattr(simhash, "fingerprints", lambda text, shingle: text.cast("long"))
+    rows = [(9, 0), (None, 15), (3, 255), (3, far), (7, far), (None, farther), (None, farther)]
+    docs = spark.createDataFrame([(i, str(p)) for i, p in rows], "doc_id long, text string")
+    got = simhash.near_duplicates(docs).collect()
+    wanted = {0: 3, 15: 3, 255: 3, far: 3, farther: None}
+    assert sorted(map(str, got)) == sorted(str(Row(doc_id=i, print=p, component_id=wanted[p])) for i, p in rows)
+    unlike = simhash.near_duplicates(docs.filter("doc_id = 3 OR doc_id = 9").union(spark.createDataFrame([(1, str(far))], docs.schema)))
+    assert {(r.doc_id, r["print"]): r.component_id for r in unlike.collect()} == {(9, 0): 9, (3, 255): 3, (3, far): 1, (1, far): 1}
+
+
 @pytest.mark.parametrize("most_bits", [0, 2, 4])
 def test_search_finds_every_link_however_buckets_are_split(spark, monkeypatch, most_bits):
     monkeypatch.setattr(simhash, "BLOCK", 16)
