@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.plans import campaign_reports as kr
 from promolens.plans import coupon_effects as ce
 from promolens.plans import coupon_reports as cr
-from promolens.plans import matched_control, shared_credit
+from promolens.plans import lift_intervals, matched_control, shared_credit
 from promolens.plans import sales_reports as sr
 from promolens.plans.context import Retail
 
@@ -25,6 +25,11 @@ def department_coupon_lift(spark: SparkSession, root: str) -> DataFrame:
     return cr.department_coupon_lift(r.coupon_flagged, r.clean("product"))
 
 
+def department_lift_intervals(spark: SparkSession, root: str) -> DataFrame:
+    r = Retail.load(spark, root)
+    return lift_intervals.department_lift_intervals(r.coupon_flagged, r.clean("product"))
+
+
 def department_sales_share(spark: SparkSession, root: str) -> DataFrame:
     r = Retail.load(spark, root)
     return cr.department_sales_share(r.lines, r.clean("product"))

@@ -58,21 +58,16 @@ def add_basket_flags(attributed: DataFrame) -> DataFrame:
 
 
 def join_basket_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
-    """Lines with the flags of their basket.  Lines without a basket take
-    false flags without entering the join, so when the join shuffles they do
-    not all land in the task of the null key."""
-    keyed = lines.where(F.col("basket_id").isNotNull())
-    joined = keyed.join(flags.withColumn("_has_coupon", F.lit(True)), "basket_id", "left").select(
-        *[c for c in lines.columns],
-        F.coalesce(F.col("_has_coupon"), F.lit(False)).alias("basket_with_disc"),
-        F.coalesce(F.col("basket_with_camp"), F.lit(False)).alias("basket_with_camp"),
-    )
-    loose = lines.where(F.col("basket_id").isNull()).select(
-        *[c for c in lines.columns],
-        F.lit(False).alias("basket_with_disc"),
-        F.lit(False).alias("basket_with_camp"),
-    )
-    return joined.unionByName(loose).select(*schemas.FACT_COLUMNS)
+    """Lines with the flags of their basket.  Lines without a basket have false
+    flags; they enter the join under keys that match no basket, many of them,
+    so that they don't all land in one task when the join shuffles."""
+    spread = F.concat(F.lit("no basket "), F.xxhash64("household_key", "product_id", "day").cast("string"))
+    known = flags.select(F.col("basket_id").alias("_basket"), "basket_with_camp", F.lit(True).alias("_has_coupon"))
+    return lines.join(known, F.coalesce("basket_id", spread) == F.col("_basket"), "left").select(
+        *lines.columns,
+        F.coalesce("_has_coupon", F.lit(False)).alias("basket_with_disc"),
+        F.coalesce("basket_with_camp", F.lit(False)).alias("basket_with_camp"),
+    ).select(*schemas.FACT_COLUMNS)
 
 
 def with_coupon_flag(lines: DataFrame) -> DataFrame:
@@ -93,9 +88,10 @@ def enriched_transactions(
     """The fifteen-column fact for days [lo, hi]: every line once, with its
     single attributed campaign and the flags of its basket.
 
-    The coupon lines (a few percent of all lines) are attributed once and
-    checkpointed to the shared folder, because both the output and the
-    per-basket flags read them.  The planner broadcasts the flags if their
+    The purchase lines are scanned twice: once for the coupon lines (a few
+    percent of all), once for the others.  Coupon lines are stored in the shared
+    folder before and after they are attributed, since attribution, the output
+    and the per-basket flags all read them.  The planner broadcasts the flags if their
     measured size allows it, so that the other purchase lines flow from the
     scan to the output without any shuffle.  ``campaign_desc`` must be the
     cleaned table (one row per campaign).
@@ -104,7 +100,7 @@ def enriched_transactions(
     lines = window_lines(transaction_data, lo, hi)
     mask = is_coupon_line("coupon_disc")
     line_cols = list(transaction_data.columns)
-    coupon_lines = lines.where(mask)
+    coupon_lines = lines.where(mask).checkpoint(eager=True)
     matches = campaign_matches(coupon_lines, campaign_desc, campaign_table, coupon, "single")
     attributed_coupon = (
         coupon_lines.join(matches, KEYS, "left").select(*line_cols, "campaign").checkpoint(eager=True)

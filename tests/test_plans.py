@@ -3,6 +3,8 @@ products and no Python evaluation in the fact."""
 
 import tempfile
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from promolens.jobs import core, reports
 from promolens.plans.context import Retail
 from promolens.plans.pipeline import run_window_etl
@@ -20,6 +22,17 @@ def test_fact_plan_is_joins_without_python_or_cartesian(spark, small_root):
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day,1), LessThanOrEqual(day,714)" in plan
 
 
+def test_fact_scans_the_purchase_lines_twice(spark, small_root, monkeypatch):
+    """Once for the coupon lines, which are stored, and once for the others."""
+    stored = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: stored.append(plan_of(df)) or checkpoint(df, eager))
+    fact = core.enriched_transactions(spark, small_root)
+    lines = "\n".join([*stored, plan_of(fact)]).splitlines()
+    scans = sum("FileScan" in line and "transaction_data.parquet" in line for line in lines)
+    assert stored and scans == 2
+
+
 def test_window_read_prunes_partitions(spark, small_root):
     prod = tempfile.mkdtemp(prefix="plan-prod-")
     run_window_etl(spark, small_root, prod, 490, 510, "plan_zone")
