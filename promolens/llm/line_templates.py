@@ -17,6 +17,7 @@ the first of these documents and go from the others.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from promolens.llm.components import connected_components
 
 FIELD = "<*>"
 LEADING_WORDS = 3
+MOST_SEEDS = 16
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -75,7 +77,12 @@ def _instances(lines: DataFrame, variants: DataFrame, least_alike: float) -> Dat
 
 
 def _links(texts: DataFrame, least_alike: float) -> DataFrame:
-    """``a, b``: a line and the seed of a template that it is an instance of."""
+    """``a, b``: a line and the seed of a template that it is an instance of.
+
+    Each round compares the lines that share a stretch of words with a few of
+    them, its seeds.  Seeds and their instances then leave the stretch.  There
+    are more seeds in later rounds, as the lines left have little in common.
+    """
     n_words = F.size("words")
     stretches = (F.floor((1 - least_alike) * n_words + 1e-9) + 1).cast("int")
     width = F.floor((n_words - LEADING_WORDS) / stretches).cast("int")
@@ -83,15 +90,27 @@ def _links(texts: DataFrame, least_alike: float) -> DataFrame:
         F.sequence(F.lit(0), stretches - 1), lambda at: F.xxhash64("leaf", at, F.slice("words", LEADING_WORDS + 1 + at * width, width))
     )
     rest = stored(texts.select("exact", F.explode(stretch).alias("stretch")), "stretches")
+
+    def alike(seed: Column) -> Column:
+        agree = F.size(F.filter(F.zip_with("words", seed["words"], lambda a, b: a == b), lambda same: same))
+        return (seed["exact"] != F.col("exact")) & (agree >= least_alike * n_words - 1e-9)
+
     links = []
-    while True:
-        seeds = rest.groupBy("stretch").agg(F.min("exact").alias("seed"), F.count("*").alias("n")).filter("n > 1")
-        seeds = stored(seeds.join(texts.select(F.col("exact").alias("seed"), F.col("words").alias("of_seed")), "seed"), "seeds")
-        compared = lookup(rest, seeds, "stretch", "n", F.col("exact")).filter("seed != exact").join(texts.select("exact", "words"), "exact")
-        agree = F.size(F.filter(F.zip_with("words", "of_seed", lambda a, b: a == b), lambda same: same))
-        found = stored(compared.select("exact", "stretch", "seed", (agree >= least_alike * n_words - 1e-9).alias("alike")), "compared-lines")
-        links.append(found.filter("alike").select(F.col("exact").alias("a"), F.col("seed").alias("b")))
-        rest = found.filter("NOT alike").select("exact", "stretch")
+    for n_seeds in chain([1, 4], repeat(MOST_SEEDS)):
+        part = F.pmod(F.xxhash64("exact", F.lit(len(links))), F.lit(n_seeds))
+        picked = F.array_compact(F.array(*(F.min(F.when(part == i, F.col("exact"))) for i in range(n_seeds))))
+        seeds = rest.groupBy("stretch").agg(F.count("*").alias("n"), picked.alias("seeds")).filter("n > 1")
+        seeds = seeds.select("stretch", "n", F.explode("seeds").alias("exact")).join(texts, "exact")
+        seeds = stored(seeds.groupBy("stretch", "n").agg(F.collect_list(F.struct("exact", "words")).alias("seeds")), "seeds")
+        compared = lookup(rest, seeds, "stretch", "n", F.col("exact")).filter("seeds IS NOT NULL").join(texts.select("exact", "words"), "exact")
+        found = stored(
+            compared.select(
+                "exact", "stretch", F.filter("seeds", alike)["exact"].alias("like"), F.array_contains(F.col("seeds")["exact"], F.col("exact")).alias("is_seed")
+            ),
+            "compared-lines",
+        )
+        links.append(found.select(F.col("exact").alias("a"), F.explode("like").alias("b")))
+        rest = found.filter("NOT is_seed AND size(like) = 0").select("exact", "stretch")
         if rest.isEmpty():
             return reduce(DataFrame.union, links)
 
