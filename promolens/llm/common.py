@@ -57,7 +57,8 @@ def lookup(rows: DataFrame, facts: DataFrame, key: str, count: str, spread: Colu
     values = [c for c in facts.columns if c not in (key, count)]
     is_hot = F.col(count) > total / HOT_KEYS
     hot = facts.filter(is_hot).select(key, F.lit(True).alias("_hot"), *(F.col(c).alias(f"_hot_{c}") for c in values))
-    cold = facts.filter(~is_hot).select(key, F.lit(0).alias("_slot"), *values)
+    # Always 0, but not a constant: the planner would take that out of the join's keys, and hot rows would meet by key again.
+    cold = facts.filter(~is_hot).select(key, (F.col(count) < 0).cast("int").alias("_slot"), *values)
     slot = F.when(F.col("_hot"), 1 + F.pmod(F.xxhash64(spread), F.lit(1 << 20)).cast("int")).otherwise(0)
     joined = rows.join(F.broadcast(hot), key, "left").withColumn("_slot", slot).join(cold, [key, "_slot"], "left")
     return joined.select(
