@@ -43,7 +43,9 @@ def _nearest(amounts: DataFrame, partitions: int) -> DataFrame:
     shared_dir(amounts.sparkSession)
     ranges = amounts.repartitionByRange(partitions, "campaign", "before").withColumn("range", F.spark_partition_id()).checkpoint()
     pool = F.when(F.col("pool") > 0, F.struct("before", "pool", "pool_change"))
-    here = Window.partitionBy("range", "campaign").orderBy("before")
+    # Both windows end at the current row: one that starts there would be read anew for every row.
+    here, upwards, downwards = Window.partitionBy("range", "campaign"), F.col("before").asc(), F.col("before").desc()
+    so_far = lambda order: F.last(pool, True).over(here.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
     # At most one row for each range and campaign.
     edges = ranges.groupBy("range", "campaign").agg(F.min(pool).alias("lowest"), F.max(pool).alias("highest"))
     by_range = Window.partitionBy("campaign").orderBy("range")
@@ -52,11 +54,7 @@ def _nearest(amounts: DataFrame, partitions: int) -> DataFrame:
         F.last("highest", True).over(by_range.rowsBetween(Window.unboundedPreceding, -1)).alias("under"),
         F.first("lowest", True).over(by_range.rowsBetween(1, Window.unboundedFollowing)).alias("over"),
     )
-    found = ranges.select(
-        "*",
-        F.last(pool, True).over(here.rowsBetween(Window.unboundedPreceding, 0)).alias("below"),
-        F.first(pool, True).over(here.rowsBetween(0, Window.unboundedFollowing)).alias("above"),
-    ).join(F.broadcast(edges), ["range", "campaign"])
+    found = ranges.select("*", so_far(upwards).alias("below"), so_far(downwards).alias("above")).join(F.broadcast(edges), ["range", "campaign"])
     return found.select(
         *amounts.columns, F.coalesce("below", "under").alias("below"), F.coalesce("above", "over").alias("above")
     )

@@ -63,3 +63,10 @@ def test_reports_on_published_fact_equal_recomputed(spark, small_root):
     for table in [t.name for t in spark.catalog.listTables("published_zone")]:
         spark.sql(f"DROP TABLE IF EXISTS published_zone.{table}")
     spark.sql("DROP DATABASE IF EXISTS published_zone")
+
+
+def test_nearest_spenders_are_found_in_one_pass(spark, small_root):
+    """A window from the current row to the end is read anew for every row."""
+    plan = plan_of(reports.campaign_matched_control_lift(spark, small_root)).lower()
+    assert "currentrow$()" in plan
+    assert "currentrow$(), unboundedfollowing$()" not in plan
