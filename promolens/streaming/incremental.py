@@ -50,9 +50,15 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    The rows of a partition are brought together first: else each task writes a
+    file into nearly every partition.  A batch's own partition takes them as they come.
+    """
+    keys = [c for c in partition_by if c != BATCH]
     (
-        df.write.mode("overwrite")
+        (df.hint("rebalance", *keys) if keys else df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -77,6 +83,12 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What a batch has put into a store, so that no batch has to be held in memory."""
+    rows = _read(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    return rows.where(F.col(BATCH) == batch_id).select(*schema.names)
+
+
 COUPON_LINE_SCHEMA = T.StructType(schemas.TRANSACTION_DATA.fields + [T.StructField("campaign", T.StringType())])
 COUPON_BASKET_SCHEMA = "basket_id string, basket_with_camp boolean"
 BASKET_DAY_SCHEMA = "basket_id string, day int, bucket int"
@@ -134,47 +146,37 @@ class EnrichedFactStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        lines = batch.where(F.col("day").isNotNull() & F.col("day").between(self.lo, self.hi)).persist()
-        try:
-            tagged = lines.withColumn(BATCH, F.lit(batch_id))
-            overwrite_partitions(tagged, self.stores.path("lines"), ["day", BATCH])
-            attributed = self.attribute(lines).withColumn(BATCH, F.lit(batch_id)).persist()
-            overwrite_partitions(attributed, self.stores.path("coupon_lines"), ["day", BATCH])
-            # Compact per-basket flags of this batch's coupon lines; recomputes
-            # read these instead of every stored coupon line.
-            overwrite_partitions(
-                coupon_basket_flags(attributed).withColumn(BATCH, F.lit(batch_id)),
-                self.stores.path("coupon_baskets"),
-                [BATCH],
-            )
-            attributed.unpersist()
-            pairs = (
-                lines.where(F.col("basket_id").isNotNull())
-                .select("basket_id", "day")
-                .distinct()
-                .withColumn("bucket", self._bucket())
-                .withColumn(BATCH, F.lit(batch_id))
-            )
-            overwrite_partitions(pairs, self.stores.path("basket_days"), ["bucket", BATCH])
-            days = set(_values(lines, "day"))
-            # A new coupon line changes the flags of its basket on every day
-            # the basket has lines, including days outside this batch.
-            new_coupon_baskets = (
-                lines.where(is_coupon_line("coupon_disc") & F.col("basket_id").isNotNull())
-                .select("basket_id")
-                .distinct()
-                .withColumn("bucket", self._bucket())
-            )
-            buckets = _values(new_coupon_baskets, "bucket")
-            if buckets:
-                index = _read(spark, self.stores.path("basket_days"), BASKET_DAY_SCHEMA).where(
-                    F.col("bucket").isin(buckets)
-                )
-                days |= set(_values(index.join(new_coupon_baskets, ["basket_id", "bucket"], "left_semi"), "day"))
-            if days:
-                self._recompute(sorted(days))
-        finally:
-            lines.unpersist()
+        new = batch.where(F.col("day").isNotNull() & F.col("day").between(self.lo, self.hi))
+        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id)), self.stores.path("lines"), ["day", BATCH])
+        lines = _stored(spark, self.stores.path("lines"), schemas.TRANSACTION_DATA, batch_id)
+        attributed = self.attribute(lines.where(is_coupon_line("coupon_disc")))
+        overwrite_partitions(attributed.withColumn(BATCH, F.lit(batch_id)), self.stores.path("coupon_lines"), ["day", BATCH])
+        coupon_lines = _stored(spark, self.stores.path("coupon_lines"), COUPON_LINE_SCHEMA, batch_id)
+        # Compact per-basket flags of this batch's coupon lines; recomputes
+        # read these instead of every stored coupon line.
+        overwrite_partitions(
+            coupon_basket_flags(coupon_lines).withColumn(BATCH, F.lit(batch_id)), self.stores.path("coupon_baskets"), [BATCH]
+        )
+        pairs = (
+            lines.where(F.col("basket_id").isNotNull())
+            .select("basket_id", "day")
+            .distinct()
+            .withColumn("bucket", self._bucket())
+            .withColumn(BATCH, F.lit(batch_id))
+        )
+        overwrite_partitions(pairs, self.stores.path("basket_days"), ["bucket", BATCH])
+        days = set(_values(lines, "day"))
+        # A new coupon line changes the flags of its basket on every day
+        # the basket has lines, including days outside this batch.
+        new_coupon_baskets = (
+            coupon_lines.where(F.col("basket_id").isNotNull()).select("basket_id").distinct().withColumn("bucket", self._bucket())
+        )
+        buckets = _values(new_coupon_baskets, "bucket")
+        if buckets:
+            index = _read(spark, self.stores.path("basket_days"), BASKET_DAY_SCHEMA).where(F.col("bucket").isin(buckets))
+            days |= set(_values(index.join(new_coupon_baskets, ["basket_id", "bucket"], "left_semi"), "day"))
+        if days:
+            self._recompute(sorted(days))
 
     def _recompute(self, days: list[int]) -> None:
         spark = self.spark

@@ -94,3 +94,15 @@ def test_fact_stream_batch_without_coupon_lines(spark, small_root):
     out = stream.result()
     assert out.count() == plain.count()
     assert out.where("basket_with_disc OR basket_with_camp OR campaign IS NOT NULL").count() == 0
+
+
+def test_fact_stream_writes_one_small_file_per_day(spark, small_root):
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    r = Retail.load(spark, small_root)
+    lines = r.raw.transaction_data.where("day BETWEEN 500 AND 510")
+    lines.repartition(6).write.parquet(f"{work}/in")
+    stream = EnrichedFactStream(spark, f"{work}/state", r.clean("campaign_desc"), r.clean("campaign_table"), r.raw.coupon)
+    stream.start(line_stream(spark, f"{work}/in"), f"{work}/ck").awaitTermination()
+    assert stream.result().count() == lines.count()
+    for store in ("fact", "lines"):
+        assert len(spark.read.parquet(f"{work}/state/{store}").inputFiles()) == lines.select("day").distinct().count()
