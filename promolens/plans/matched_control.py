@@ -54,7 +54,8 @@ def _nearest(amounts: DataFrame, partitions: int) -> DataFrame:
         F.last("highest", True).over(by_range.rowsBetween(Window.unboundedPreceding, -1)).alias("under"),
         F.first("lowest", True).over(by_range.rowsBetween(1, Window.unboundedFollowing)).alias("over"),
     )
-    found = ranges.select("*", so_far(upwards).alias("below"), so_far(downwards).alias("above")).join(F.broadcast(edges), ["range", "campaign"])
+    # Upwards last, so that rows leave in ascending order.
+    found = ranges.withColumn("above", so_far(downwards)).withColumn("below", so_far(upwards)).join(F.broadcast(edges), ["range", "campaign"])
     return found.select(
         *amounts.columns, F.coalesce("below", "under").alias("below"), F.coalesce("above", "over").alias("above")
     )
