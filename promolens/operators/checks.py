@@ -44,21 +44,16 @@ def quarantine_invalid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
-def _exact_key(c: str, dtype: T.DataType) -> F.Column:
-    """A grouping key that keeps -0.0 apart from 0.0 (Spark folds them)."""
-    if isinstance(dtype, T.DoubleType):
-        return F.col(c).cast("string").alias(f"_k_{c}")
-    return F.col(c).alias(f"_k_{c}")
-
-
 def repeated_line_report(lines: DataFrame) -> DataFrame:
     """Purchase lines occurring more than once, identical in every column
     (nulls equal, NaN equal, -0.0 distinct from 0.0), with their count."""
-    keys = [_exact_key(f.name, f.dataType) for f in lines.schema.fields]
-    grouped = lines.groupBy(*keys).agg(
-        *[F.any_value(c).alias(c) for c in lines.columns], F.count(F.lit(1)).alias("occurrences")
-    )
-    return grouped.where(F.col("occurrences") > 1).select(*lines.columns, "occurrences")
+    doubles = [f.name for f in lines.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    # Grouping folds -0.0 into 0.0: one number beside the columns says which of them were -0.0.
+    negative_zero = lambda c: F.coalesce(F.when(F.col(c) == 0, F.col(c).cast("string") == "-0.0"), F.lit(False))
+    marks = sum((F.when(negative_zero(c), 1 << i).otherwise(0) for i, c in enumerate(doubles)), F.lit(0))
+    grouped = lines.withColumn("_marks", marks).groupBy(*lines.columns, "_marks").agg(F.count(F.lit(1)).alias("occurrences"))
+    restored = {c: F.when(F.col("_marks").bitwiseAND(1 << i) > 0, F.lit(-0.0)).otherwise(F.col(c)) for i, c in enumerate(doubles)}
+    return grouped.where(F.col("occurrences") > 1).withColumns(restored).select(*lines.columns, "occurrences")
 
 
 def day_week_consistency(lines: DataFrame, first_day: int = 1, last_day: int = 714) -> DataFrame:

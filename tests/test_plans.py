@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql.classic.dataframe import DataFrame
 
-from promolens.jobs import core, reports
+from promolens.jobs import checks, core, reports
 from promolens.plans.context import Retail
 from promolens.plans.pipeline import run_window_etl
 from promolens.sources.published import read_fact_window
@@ -70,3 +70,8 @@ def test_nearest_spenders_are_found_in_one_pass(spark, small_root):
     plan = plan_of(reports.campaign_matched_control_lift(spark, small_root)).lower()
     assert "currentrow$()" in plan
     assert "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_repeated_lines_are_shuffled_with_each_column_once(spark, small_root):
+    plan = plan_of(checks.repeated_line_report(spark, small_root))
+    assert "any_value" not in plan and "functions=[count(1)]" in plan
