@@ -216,15 +216,12 @@ class DailyCouponKpiStream:
         self.stores = _Stores(root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.where(F.col("day").isNotNull()).persist()
-        try:
-            overwrite_partitions(lines.withColumn(BATCH, F.lit(batch_id)), self.stores.path("lines"), ["day", BATCH])
-            days = _values(lines, "day")
-            if days:
-                stored = _read(self.spark, self.stores.path("lines"), schemas.TRANSACTION_DATA)
-                overwrite_partitions(daily_coupon_kpis(stored.where(F.col("day").isin(days))), self.stores.path("kpis"), ["day"])
-        finally:
-            lines.unpersist()
+        lines = batch.where(F.col("day").isNotNull()).withColumn(BATCH, F.lit(batch_id))
+        overwrite_partitions(lines, self.stores.path("lines"), ["day", BATCH])
+        days = _values(_stored(self.spark, self.stores.path("lines"), schemas.TRANSACTION_DATA, batch_id), "day")
+        if days:
+            stored = _read(self.spark, self.stores.path("lines"), schemas.TRANSACTION_DATA)
+            overwrite_partitions(daily_coupon_kpis(stored.where(F.col("day").isin(days))), self.stores.path("kpis"), ["day"])
 
     def start(self, lines: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -249,16 +246,23 @@ def daily_coupon_kpis(lines: DataFrame) -> DataFrame:
     """Per non-null day: lines, baskets, coupon lines and baskets, sales and
     coupon discount (batch definition shared by the stream)."""
     coupon = is_coupon_line("coupon_disc")
+    # By basket first, so that baskets are counted over few rows.
+    per_basket = lines.where(F.col("day").isNotNull()).groupBy("day", "basket_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(coupon).alias("coupon_lines"),
+        money_sum("sales_value").alias("sales"),
+        abs_money_sum(F.when(coupon, F.col("coupon_disc"))).alias("coupon_discount"),
+    )
+    known = F.col("basket_id").isNotNull()
     return (
-        lines.where(F.col("day").isNotNull())
-        .groupBy("day")
+        per_basket.groupBy("day")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("basket_id").alias("baskets"),
-            F.count_if(coupon).cast("long").alias("coupon_lines"),
-            F.count_distinct(F.when(coupon, F.col("basket_id"))).alias("coupon_baskets"),
-            money_sum("sales_value").alias("sales"),
-            zero_money(abs_money_sum(F.when(coupon, F.col("coupon_disc")))).cast(MONEY).alias("coupon_discount"),
+            F.sum("lines").alias("lines"),
+            F.count_if(known).cast("long").alias("baskets"),
+            F.sum("coupon_lines").cast("long").alias("coupon_lines"),
+            F.count_if(known & (F.col("coupon_lines") > 0)).cast("long").alias("coupon_baskets"),
+            F.sum("sales").cast(MONEY).alias("sales"),
+            zero_money(F.sum("coupon_discount")).cast(MONEY).alias("coupon_discount"),
         )
         .select(*KPI_COLUMNS)
     )

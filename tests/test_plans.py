@@ -9,6 +9,7 @@ from promolens.jobs import checks, core, reports
 from promolens.plans.context import Retail
 from promolens.plans.pipeline import run_window_etl
 from promolens.sources.published import read_fact_window
+from promolens.streaming.incremental import daily_coupon_kpis
 
 
 def plan_of(df) -> str:
@@ -75,3 +76,7 @@ def test_nearest_spenders_are_found_in_one_pass(spark, small_root):
 def test_repeated_lines_are_shuffled_with_each_column_once(spark, small_root):
     plan = plan_of(checks.repeated_line_report(spark, small_root))
     assert "any_value" not in plan and "functions=[count(1)]" in plan
+
+
+def test_daily_kpis_count_baskets_without_repeating_lines(spark, small_root):
+    assert "Expand" not in plan_of(daily_coupon_kpis(Retail.load(spark, small_root).raw.transaction_data))
