@@ -13,6 +13,7 @@ passages are repeated.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -34,6 +35,8 @@ MOST_KINDS = 100_000
 
 _SPREAD = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+# Bits of a run's hash that give way to its place when landmarks are compared.
+_LOW = np.uint64((1 << 18) - 1)
 
 
 @cache
@@ -53,17 +56,21 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:])
 
 
+def _hashes(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums that give the hash of any stretch of ``data``, up to ``most`` bytes, the factors for it, and the hash of each run."""
+    up, down = _powers(_BASE, most), _powers(pow(_BASE, -1, 1 << 64), most)
+    sums = np.append(np.uint64(0), np.cumsum(_SPREAD[data] * up[:len(data)]))
+    return sums, down, _mixed((sums[LANDMARK:] - sums[:-LANDMARK]) * down[:len(data) - LANDMARK + 1])
+
+
 def pieces_of(text: bytes, length: int) -> np.ndarray:
     """``start, n, landmark, content`` of each piece: passages start at the ``n`` places from ``start`` on."""
     out = []
-    up, down = _powers(_BASE, CUT_BYTES + length), _powers(pow(_BASE, -1, 1 << 64), CUT_BYTES + length)
     for offset in range(0, len(text) - length + 1, CUT_BYTES):
         data = np.frombuffer(text, np.uint8, min(CUT_BYTES + length - 1, len(text) - offset), offset)
-        sums = np.append(np.uint64(0), np.cumsum(_SPREAD[data] * up[:len(data)]))
-        runs = _mixed((sums[LANDMARK:] - sums[:-LANDMARK]) * down[:len(data) - LANDMARK + 1])
-        low = np.uint64((1 << 18) - 1)
-        smallest = _sliding_min(runs & ~low | np.arange(len(runs), dtype=np.uint64), length - LANDMARK + 1)
-        mark = (smallest & low).astype(np.int64)
+        sums, down, runs = _hashes(data, CUT_BYTES + length)
+        smallest = _sliding_min(runs & ~_LOW | np.arange(len(runs), dtype=np.uint64), length - LANDMARK + 1)
+        mark = (smallest & _LOW).astype(np.int64)
         start = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
         n = np.diff(np.append(start, len(mark)))
         content = (sums[start + n + length - 1] - sums[start]) * down[start] + n.astype(np.uint64)
@@ -86,7 +93,10 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_in_shard(texts: list[bytes], copies: np.ndarray, length: int) -> list[list[int]]:
-    """For each piece, the places (from 0) where a repeated passage starts."""
+    """For each piece, the places (from 0) where a repeated passage starts.  Equal texts are sorted once."""
+    numbers: dict[bytes, int] = {}
+    number = [numbers.setdefault(text, len(numbers)) for text in texts]
+    texts, copies = list(numbers), np.bincount(number, copies)
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 2
     ends = np.cumsum([len(t) + 1 for t in texts])
     firsts = np.append(0, ends[:-1])
@@ -100,46 +110,93 @@ def repeated_in_shard(texts: list[bytes], copies: np.ndarray, length: int) -> li
     repeated = np.bincount(group, copies[piece])[group] > 1
     piece, at = piece[repeated], at[repeated]
     order = np.lexsort((at, piece))
-    return [part.tolist() for part in np.split(at[order], np.searchsorted(piece[order], np.arange(1, len(texts))))]
+    found = [part.tolist() for part in np.split(at[order], np.searchsorted(piece[order], np.arange(1, len(texts))))]
+    return [found[n] for n in number]
 
 
-def may_repeat(texts: list[bytes], landmarks: np.ndarray, length: int, parts: int = 24) -> tuple[np.ndarray, np.ndarray]:
-    """The part (first, end) of each piece that can hold a passage which another piece of its landmark has too.
+def repeated_in_crowd(texts: list[bytes], copies: np.ndarray, landmark: int, length: int) -> list[list[int]]:
+    """The same for many pieces with one ``landmark``, in suffix arrays of bounded size.
 
-    Equal passages agree on the ``length - LANDMARK`` bytes around the
-    landmark, of which some number stands before it.  Rounded down to one of
-    ``parts`` steps, that number tells a stretch on which both pieces agree.
-    Passages around a stretch that no other piece has are not repeated; where
-    none are left, first is end.
+    Passages with between ``low`` and ``high`` (not included) bytes before the
+    landmark have a stretch in common, so only pieces that agree on it are
+    sorted together.  Where these are still too many, the range is halved,
+    down to a single passage of each piece, which is then the stretch itself.
     """
+    found: list[list[int]] = [[] for _ in texts]
+    shard, size = [], 0
+
+    def settle() -> None:
+        parts = [texts[row][first:end] for row, first, end in shard]
+        for (row, first, _), places in zip(shard, repeated_in_shard(parts, copies[[row for row, _, _ in shard]], length)):
+            found[row] += [first + place for place in places]
+
+    runs = _hashes(np.frombuffer(texts[0], np.uint8), 1 << len(texts[0]).bit_length())[2]
+    place = int(np.argmax((runs | _LOW) == (np.int64(landmark).view(np.uint64) | _LOW)))
+    mark = [text.find(texts[0][place:place + LANDMARK]) for text in texts]
+    crowds = [(range(len(texts)), 0, length - LANDMARK + 1)]
+    while crowds:
+        rows, least, most = crowds.pop()
+        for low, high in ((least, (least + most) // 2), ((least + most) // 2, most)):
+            agreeing = defaultdict(list)
+            for row in rows:
+                first, end = mark[row] - low, mark[row] - high + 1 + length
+                if first >= 0 and end <= len(texts[row]):
+                    agreeing[texts[row][first:end]].append(row)
+            for some in agreeing.values():
+                more = len(some) * (length + high - low)
+                if len(some) == 1:
+                    continue
+                if high - low == 1:
+                    for row in some:
+                        found[row].append(mark[row] - low)
+                elif more > SHARD_BYTES:
+                    crowds.append((some, low, high))
+                else:
+                    if size + more > SHARD_BYTES:
+                        settle()
+                        shard, size = [], 0
+                    shard += [(row, max(mark[row] - high + 1, 0), min(mark[row] - low + length, len(texts[row]))) for row in some]
+                    size += more
+    if shard:
+        settle()
+    return [sorted(places) for places in found]
+
+
+def _around_landmarks(texts: list[bytes], landmarks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the landmark of each piece stands, and the hashes of the passages with 0, 1, ... bytes before it (0 where there is none)."""
     data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
     firsts = np.append(0, ends[:-1])
-    size = 1 << int(len(data)).bit_length()
-    up, down = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
-    sums = np.append(np.uint64(0), np.cumsum(_SPREAD[data] * up[:len(data)]))
-    runs = _mixed((sums[LANDMARK:] - sums[:-LANDMARK]) * down[:len(data) - LANDMARK + 1])
-    low = np.uint64((1 << 18) - 1)
-    marks = np.flatnonzero((runs | low) == np.repeat(landmarks.view(np.uint64) | low, ends - firsts)[:len(runs)])
+    sums, down, runs = _hashes(data, 1 << len(data).bit_length())
+    marks = np.flatnonzero((runs | _LOW) == np.repeat(landmarks.view(np.uint64) | _LOW, ends - firsts)[:len(runs)])
     # Its landmark is where the run stands first in a piece.
     piece, first = np.unique(np.searchsorted(ends, marks, side="right"), return_index=True)
-    mark = marks[first]
-    around = length - LANDMARK
-    step = -(-around // parts)
-    found = []
-    for part in range(parts):
-        start = mark - step * part
-        end = mark + LANDMARK + max(around - step * (part + 1), 0)
-        inside = np.flatnonzero((start >= firsts[piece]) & (end <= ends[piece]))
-        same = _mixed((sums[end[inside]] - sums[start[inside]]) * down[start[inside]] + np.uint64(part))
-        found.append((same, inside, np.full(len(inside), part)))
-    same, inside, part = (np.concatenate(column) for column in zip(*found))
-    _, group, count = np.unique(same, return_inverse=True, return_counts=True)
-    shared = count[group] > 1
-    inside, part = inside[shared], part[shared]
-    first, end = np.full(len(texts), len(data)), np.zeros(len(texts), np.int64)
-    np.minimum.at(first, piece[inside], mark[inside] - step * (part + 1))
-    np.maximum.at(end, piece[inside], mark[inside] - step * part + length)
-    first, end = np.maximum(first, firsts) - firsts, np.minimum(end, ends) - firsts
+    places = np.zeros(len(texts), np.int64)
+    places[piece] = marks[first] - firsts[piece]
+    start = (places + firsts)[:, None] - np.arange(length - LANDMARK + 1)
+    inside = (start >= firsts[:, None]) & (start + length <= ends[:, None])
+    hashes = np.zeros(start.shape, np.uint64)
+    hashes[inside] = _mixed((sums[start[inside] + length] - sums[start[inside]]) * down[start[inside]]) | np.uint64(1)
+    return places, hashes
+
+
+def may_repeat(texts: list[bytes], landmarks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part (first, end) of each piece that can hold a passage which another piece of its landmark has too.
+
+    Equal passages have equally many bytes before their landmark, so hashes
+    are compared for one such number at a time.  The part reaches from the
+    first passage whose hash another piece has to the last; where there is
+    none, first is end.
+    """
+    sizes = np.array([len(t) for t in texts])
+    # Hashes take many times the memory of their text, so only some pieces are hashed at once.
+    cuts = np.unique(np.append(np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), CUT_BYTES)), len(texts)))
+    found = [_around_landmarks(texts[a:b], landmarks[a:b], length) for a, b in zip(cuts[:-1], cuts[1:])]
+    mark, hashes = (np.concatenate(column) for column in zip(*found))
+    first, end = sizes.copy(), np.zeros(len(texts), np.int64)
+    for before, column in enumerate(hashes.T):
+        shared = np.flatnonzero(pd.Series(column).duplicated(keep=False).to_numpy() & (column > 0))
+        first[shared] = mark[shared] - before
+        end[shared] = np.maximum(end[shared], mark[shared] - before + length)
     return first, np.maximum(first, end)
 
 
@@ -160,27 +217,50 @@ def _whole_landmarks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
+def _by_size(pieces: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, int]]:
+    """``pieces``, sorted by landmark, in frames of whole landmarks with their bytes: at most ``SHARD_BYTES``, or one landmark that has more."""
+    landmark, sizes = pieces["landmark"].to_numpy(), pieces["text"].map(len).to_numpy(np.int64)
+    ends = np.append(np.flatnonzero(landmark[1:] != landmark[:-1]) + 1, len(pieces)) if len(pieces) else []
+    first = last = size = 0
+    for end in ends:
+        more = int(sizes[last:end].sum())
+        if size and size + more > SHARD_BYTES:
+            yield pieces[first:last], size
+            first, size = last, 0
+        last, size = end, size + more
+    if size:
+        yield pieces[first:last], size
+
+
 def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
     """``kind, copies, at`` of pieces with repeated passages, sorted shard by shard."""
 
-    def settled(shard: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_in_shard(list(shard["text"]), shard["copies"].to_numpy(), length)
+    def settled(shard: pd.DataFrame, found: list[list[int]]) -> pd.DataFrame:
         at = [[first + place for place in places] for first, places in zip(shard["first"], found)]
         return pd.DataFrame({"kind": shard["kind"], "copies": shard["copies"], "at": pd.Series(at, shard.index, dtype=object)})
 
+    def in_one(shards: list[pd.DataFrame]) -> pd.DataFrame:
+        shard = pd.concat(shards, ignore_index=True)
+        return settled(shard, repeated_in_shard(list(shard["text"]), shard["copies"].to_numpy(), length))
+
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for some in _whole_landmarks(batch for batch in batches if len(batch)):
             first, end = may_repeat(list(some["text"]), some["landmark"].to_numpy(), length)
-            some = some.assign(first=first, text=[text[a:b] for text, a, b in zip(some["text"], first, end)])[end - first >= length]
-            if len(some):
-                waiting.append(some)
-                size += int(some["text"].map(len).sum())
-            if size >= SHARD_BYTES:
-                yield settled(pd.concat(waiting, ignore_index=True))
-                waiting, size = [], 0
+            texts = [text[a:b] for text, a, b in zip(some["text"], first, end)]
+            some = some.assign(first=first, text=texts)[end - first >= length]
+            for group, more in _by_size(some):
+                if more > SHARD_BYTES:
+                    found = repeated_in_crowd(list(group["text"]), group["copies"].to_numpy(), group["landmark"].iat[0], length)
+                    yield settled(group, found)
+                    continue
+                if size + more > SHARD_BYTES:
+                    yield in_one(waiting)
+                    waiting, size = [], 0
+                waiting.append(group)
+                size += more
         if waiting:
-            yield settled(pd.concat(waiting, ignore_index=True))
+            yield in_one(waiting)
 
     columns = pieces.select("landmark", "kind", "copies", "text").sortWithinPartitions("landmark")
     return columns.mapInPandas(sort, "kind long, copies long, at array<int>")

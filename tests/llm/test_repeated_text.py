@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
@@ -87,3 +88,36 @@ def test_only_parts_without_a_repeated_passage_are_left_out():
         assert not repeated or first <= repeated[0] and repeated[-1] + 200 <= end <= len(piece)
         left += max(end - first - 199, 0)
     assert left < 0.5 * sum(len(piece) - 199 for piece in pieces)
+
+
+def test_crowded_landmarks_are_sorted_in_arrays_of_bounded_size(monkeypatch):
+    """Many pieces around one run of bytes: those that agree most are too many for one array."""
+    draw = np.random.default_rng(8)
+    noise = lambda n: bytes(draw.integers(97, 101, n, np.uint8))
+    before, after = noise(300), noise(300)
+    texts = [noise(20) + before[draw.integers(0, 250):] + after[:draw.integers(20, 300)] + noise(20) for _ in range(600)]
+    found = {t[start:start + n + 199]: mark for t in texts for start, n, mark, _ in repeated_text.pieces_of(t, 200).T}
+    (landmark, _), = Counter(found.values()).most_common(1)
+    crowd = sorted(piece for piece, mark in found.items() if mark == landmark)
+    starts = Counter(p[i:i + 200] for p in crowd for i in range(len(p) - 199))
+    expected = [[i for i in range(len(p) - 199) if starts[p[i:i + 200]] > 1] for p in crowd]
+    sizes, whole = [], repeated_text.repeated_in_shard
+    monkeypatch.setattr(repeated_text, "repeated_in_shard", lambda texts, *a: sizes.append(sum(map(len, texts))) or whole(texts, *a))
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 5000)
+    assert len(crowd) > 50 and any(expected)
+    assert repeated_text.repeated_in_crowd(crowd, np.ones(len(crowd), int), landmark, 200) == expected
+    assert len(sizes) > 1 and max(sizes) <= 5000
+
+
+def test_hashing_many_pieces_takes_little_memory():
+    draw = np.random.default_rng(9)
+    text = bytes(draw.integers(97, 123, 3_000_000, np.uint8))
+    start, n, marks, _ = repeated_text.pieces_of(text, 200)
+    pieces = [text[a:a + b + 199] for a, b in zip(start.tolist(), n.tolist())]
+    tracemalloc.start()
+    try:
+        repeated_text.may_repeat(pieces, marks, 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * sum(map(len, pieces))
