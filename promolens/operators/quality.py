@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens import schemas
@@ -124,28 +124,34 @@ PROFILED_KEYS: list[tuple[str, str]] = [
 ]
 
 
+def _row_digest(df: DataFrame) -> list[Column]:
+    """128 bits that tell rows apart, nulls equal to nulls."""
+    # A hash passes over nulls, so where they stand is hashed as well.
+    fields = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*fields).alias("_digest"), F.xxhash64(F.lit(1), *fields).alias("_digest2")]
+
+
 def key_quality_profile(raw: dict[str, DataFrame], keys=PROFILED_KEYS) -> DataFrame:
     """Null, distinct, repeated keys and identical rows per raw table.
 
     Read-only: nothing is cleaned.  ``identical_rows`` is rows minus distinct
     rows, with nulls equal to nulls.  Each table is reduced by two grouped
-    aggregations (per whole row, then per key), both combined map-side.
+    aggregations, one per key and one per whole row.  Both start from the table
+    itself, where a key's rows often stand together and are combined before
+    they are shuffled; whole rows are told apart by a digest of 128 bits, so
+    that no row is shuffled whole.
     """
     parts = []
     for table, key in keys:
         df = raw[table]
-        # Group whole rows once (nulls equal to nulls), then roll up by key.
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = per_row.groupBy(key).agg(
-            F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
-        )
+        different = df.select(*_row_digest(df)).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
         row = per_key.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
             F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("null_keys"),
             F.count_if(F.col(key).isNotNull()).cast("long").alias("distinct_keys"),
             F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).cast("long").alias("repeated_keys"),
-            F.coalesce(F.sum("_distinct_rows"), F.lit(0)).cast("long").alias("_distinct"),
-        ).select(
+        ).crossJoin(different).select(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("key_column"),
             "rows",

@@ -1,11 +1,13 @@
 """Physical plan checks: pushed filters, partition pruning, no cartesian
 products and no Python evaluation in the fact."""
 
+import re
 import tempfile
 
 from pyspark.sql.classic.dataframe import DataFrame
 
 from promolens.jobs import checks, core, reports
+from promolens.operators.quality import key_quality_profile
 from promolens.plans.context import Retail
 from promolens.plans.pipeline import run_window_etl
 from promolens.sources.published import read_fact_window
@@ -80,3 +82,13 @@ def test_repeated_lines_are_shuffled_with_each_column_once(spark, small_root):
 
 def test_daily_kpis_count_baskets_without_repeating_lines(spark, small_root):
     assert "Expand" not in plan_of(daily_coupon_kpis(Retail.load(spark, small_root).raw.transaction_data))
+
+
+def test_key_profile_shuffles_no_whole_rows(spark):
+    rows = [("a", None, 1.5), (None, "a", 1.5), ("a", None, 1.5), ("a", "b", 0.0), ("a", "b", -0.0), (None, None, None), (None, None, None)]
+    table = spark.createDataFrame(rows, "k string, v string, paid double")
+    profile = key_quality_profile({"t": table}, [("t", "k")])
+    assert tuple(profile.first()) == ("t", "k", 7, 3, 1, 1, 3)
+    plan = plan_of(profile)
+    assert "hashpartitioning(k#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*paid#", plan)
