@@ -4,9 +4,10 @@ products and no Python evaluation in the fact."""
 import re
 import tempfile
 
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from promolens.jobs import checks, core, reports
+from promolens.jobs import analytics, checks, core, reports
 from promolens.operators.quality import key_quality_profile
 from promolens.plans.context import Retail
 from promolens.plans.pipeline import run_window_etl
@@ -92,3 +93,8 @@ def test_key_profile_shuffles_no_whole_rows(spark):
     plan = plan_of(profile)
     assert "hashpartitioning(k#" in plan
     assert not re.search(r"hashpartitioning\([^)]*paid#", plan)
+
+
+@pytest.mark.parametrize("model", ["household_segments"])
+def test_models_compute_their_features_once(spark, small_root, model):
+    assert "Aggregate" not in plan_of(getattr(analytics, model)(spark, small_root))
