@@ -95,6 +95,6 @@ def test_key_profile_shuffles_no_whole_rows(spark):
     assert not re.search(r"hashpartitioning\([^)]*paid#", plan)
 
 
-@pytest.mark.parametrize("model", ["household_segments", "weekly_sales_forecast"])
+@pytest.mark.parametrize("model", ["household_segments", "weekly_sales_forecast", "coupon_response_model"])
 def test_models_compute_their_features_once(spark, small_root, model):
     assert "Aggregate" not in plan_of(getattr(analytics, model)(spark, small_root))
