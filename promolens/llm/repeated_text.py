@@ -232,12 +232,24 @@ def _by_size(pieces: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, int]]:
         yield pieces[first:last], size
 
 
+def ranges_of(places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last place of each run of neighbours among sorted ``places``."""
+    at = np.array(places, np.int32)
+    gap = np.diff(at) > 1
+    return at[np.append(True, gap)[:len(at)]], at[np.append(gap, True)[:len(at)]]
+
+
 def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """``kind, copies, at`` of pieces with repeated passages, sorted shard by shard."""
+    """``kind, copies, at`` of pieces with repeated passages, sorted shard by shard.
+
+    ``at`` has the (first, last) places of each run of passages: a long repeated
+    stretch is one run, however many passages start in it.
+    """
 
     def settled(shard: pd.DataFrame, found: list[list[int]]) -> pd.DataFrame:
-        at = [[first + place for place in places] for first, places in zip(shard["first"], found)]
-        return pd.DataFrame({"kind": shard["kind"], "copies": shard["copies"], "at": pd.Series(at, shard.index, dtype=object)})
+        runs = [(first + start, first + last) for first, (start, last) in zip(shard["first"], map(ranges_of, found))]
+        start, last = (pd.Series([run[i] for run in runs], shard.index, dtype=object) for i in (0, 1))
+        return pd.DataFrame({"kind": shard["kind"], "copies": shard["copies"], "first": start, "last": last})[start.map(len) > 0]
 
     def in_one(shards: list[pd.DataFrame]) -> pd.DataFrame:
         shard = pd.concat(shards, ignore_index=True)
@@ -263,7 +275,8 @@ def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
             yield in_one(waiting)
 
     columns = pieces.select("landmark", "kind", "copies", "text").sortWithinPartitions("landmark")
-    return columns.mapInPandas(sort, "kind long, copies long, at array<int>")
+    runs = columns.mapInPandas(sort, "kind long, copies long, first array<int>, last array<int>")
+    return runs.select("kind", "copies", F.arrays_zip("first", "last").alias("at"))
 
 
 def _by_count(pieces: DataFrame, length: int) -> DataFrame:
@@ -276,7 +289,8 @@ def _by_count(pieces: DataFrame, length: int) -> DataFrame:
     )
     often = stored(passages.groupBy("digest").agg(F.sum("copies").alias("all"), F.count("*").alias("rows")), "digests")
     found = lookup(passages, often, "digest", "rows", F.col("kind")).filter("all > 1")
-    return found.groupBy("kind").agg(F.first("copies").alias("copies"), F.collect_set("at").alias("at"))
+    place = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
+    return found.groupBy("kind").agg(F.first("copies").alias("copies"), F.collect_set(place).alias("at"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -307,39 +321,42 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     settled = (
         _in_shards(texts.filter(F.col("different") <= MOST_KINDS).repartition(shards, "landmark"), length)
         .unionByName(_by_count(texts.filter(F.col("different") > MOST_KINDS), length))
-        .filter(F.size("at") > 0).withColumn("whole", F.lit(False))
+        .withColumn("whole", F.lit(False))
     )
-    copied = kinds.filter("copies > 1").select("kind", "copies", F.lit(None).cast("array<int>").alias("at"), F.lit(True).alias("whole"))
+    copied = kinds.filter("copies > 1").select("kind", "copies", F.lit(None).cast("array<struct<first:int,last:int>>").alias("at"), F.lit(True).alias("whole"))
     repeated = stored(
         settled.unionByName(copied).groupBy("kind")
         .agg(F.max("copies").alias("copies"), F.max("whole").alias("whole"), F.first("at", ignorenulls=True).alias("at")),
         "repeated",
     )
     places = F.when(F.col("whole"), F.array(F.struct(F.col("start").alias("first"), (F.col("start") + F.col("n") - 1).alias("last"))))
-    single = F.transform("at", lambda at: F.struct((F.col("start") + at).alias("first"), (F.col("start") + at).alias("last")))
+    some = F.transform("at", lambda at: F.struct((F.col("start") + at["first"]).alias("first"), (F.col("start") + at["last"]).alias("last")))
     return (
         lookup(pieces.select("doc", "start", "n", "kind"), repeated, "kind", "copies", F.col("doc")).filter("whole IS NOT NULL")
-        .groupBy("doc").agg(F.flatten(F.collect_list(places.otherwise(single))).alias("starts"))
+        .groupBy("doc").agg(F.flatten(F.collect_list(places.otherwise(some))).alias("starts"))
     )
 
 
-def removed_spans(starts: Column, length: int) -> Column:
-    """The bytes that passages starting at ``starts`` cover, as sorted (first, end) runs that don't touch."""
+def _cut_out(text: Column, starts: Column, length: int) -> Column:
+    """``removed``, the bytes that passages starting at ``starts`` cover, as sorted (first, end) runs that don't touch, and ``kept``, the others."""
 
-    @F.pandas_udf("array<struct<first:int,end:int>>")
-    def merged(all_starts: pd.Series) -> pd.Series:
-        out = []
-        for some in all_starts:
-            if some is None or not len(some):
-                out.append([])
+    @F.pandas_udf("removed array<struct<first:int,end:int>>, kept binary")
+    def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        removed, kept = [], []
+        for text, first, last in zip(texts, firsts, lasts):
+            if first is None or not len(first):
+                removed.append([])
+                kept.append(text)
                 continue
-            first, last = np.array(sorted((s["first"], s["last"]) for s in some)).T
-            end = np.maximum.accumulate(last) + length
+            order = np.argsort(first, kind="stable")
+            first, end = first[order], np.maximum.accumulate(last[order]) + length
             new = np.append(True, first[1:] > end[:-1])
-            out.append([{"first": a, "end": b} for a, b in zip(first[new].tolist(), end[np.append(new[1:], True)].tolist())])
-        return pd.Series(out, dtype=object)
+            first, end = first[new].tolist(), end[np.append(new[1:], True)].tolist()
+            removed.append([{"first": a, "end": b} for a, b in zip(first, end)])
+            kept.append(b"".join(text[a:b] for a, b in zip([0, *end], [*first, len(text)])))
+        return pd.DataFrame({"removed": pd.Series(removed, dtype=object), "kept": pd.Series(kept, dtype=object)})
 
-    return merged(starts)
+    return cut(text, starts["first"], starts["last"])
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -352,14 +369,6 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     keyed = docs.select(packed(docs), F.xxhash64("doc_id", "text").alias("doc"))
     starts = repeated_passages(keyed.select("doc", text.alias("text")), length)
-    found = keyed.join(starts, "doc", "left").withColumn("removed", removed_spans(F.col("starts"), length))
-
-    @F.pandas_udf("binary")
-    def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        out = []
-        for text, runs in zip(texts, removed):
-            ends = [0, *(r["end"] for r in runs)]
-            out.append(b"".join(text[a:b] for a, b in zip(ends, [*(r["first"] for r in runs), len(text)])))
-        return pd.Series(out, dtype=object)
-
-    return unpacked(found, removed=F.col("removed"), kept=rest(text, "removed"))
+    # One function for both results, so that a task needs a single Python process.
+    found = keyed.join(starts, "doc", "left").select("row", _cut_out(text, F.col("starts"), length).alias("cut"))
+    return unpacked(found, removed=F.col("cut.removed"), kept=F.col("cut.kept"))

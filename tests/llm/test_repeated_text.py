@@ -121,3 +121,19 @@ def test_hashing_many_pieces_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert peak < 20 * sum(map(len, pieces))
+
+
+def test_a_long_repeated_stretch_is_one_run_cut_out_by_one_process(spark):
+    assert [r.tolist() for r in repeated_text.ranges_of([3, 4, 5, 9, 11, 12])] == [[3, 9, 11], [5, 9, 12]]
+    assert [r.tolist() for r in repeated_text.ranges_of([])] == [[], []]
+    draw = random.Random(3)
+    noise = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    shared = noise(3000)
+    texts = [noise(49 + i) + "012"[i] + shared + "345"[i] + noise(60) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(t.encode() for t in texts)), "doc long, text binary")
+    starts = {r.doc: r.starts for r in repeated_text.repeated_passages(docs, 200).collect()}
+    covered = {doc: sorted(i for s in runs for i in range(s["first"], s["last"] + 1)) for doc, runs in starts.items()}
+    assert covered == {i: list(range(50 + i, 50 + i + 2801)) for i in range(3)}
+    assert max(map(len, starts.values())) < 100
+    cut = repeated_text.without_repeats(documents(spark, texts))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
