@@ -7,9 +7,11 @@ not targeted, lines before any campaign and a null discount.
 
 import math
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from promolens import schemas
 from promolens.operators import baskets, campaigns, quality
@@ -72,6 +74,18 @@ def test_single_attribution_and_flags(golden):
     assert fact_of(golden).columns == schemas.FACT_COLUMNS
 
 
+def test_fact_by_day_is_the_same_and_shuffles_lines_once(golden):
+    moved = golden["lines"].where("coupon_disc <> 0").withColumn("day", F.col("day") + 1).withColumn("coupon_disc", F.lit(0.0))
+    no_basket = golden["lines"].withColumn("basket_id", F.lit(None).cast("string"))
+    lines = golden["lines"].unionByName(moved).unionByName(no_basket)  # baskets of two days, and lines without one
+    args = (lines, golden["desc"], golden["targets"], golden["coupon"], 1, 31)
+    fact, by_day = baskets.enriched_transactions(*args), baskets.enriched_transactions(*args, by_day=True)
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, fact.collect()))
+    assert by_day.columns == fact.columns
+    plan = by_day._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(day" in plan and not re.search(r"hashpartitioning\(day#\d+, basket_id", plan)
+
+
 @pytest.mark.parametrize("multiplicity,rows,sales", [("single", 10, 55.0), ("per_campaign", 11, 59.0), ("all", 12, 65.0)])
 def test_multiplicities(golden, multiplicity, rows, sales):
     g = golden
