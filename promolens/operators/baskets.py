@@ -70,6 +70,10 @@ def join_basket_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
     ).select(*schemas.FACT_COLUMNS)
 
 
+# Lines that a task takes when the rows of a day are brought together; busier days are dealt to more tasks.
+DAY_LINES = 4_000_000
+
+
 def _flags_by_day(lines: DataFrame, attributed: DataFrame, flags: DataFrame) -> DataFrame:
     """``attributed`` with the flags of its baskets, the rows of a day together.
 
@@ -83,12 +87,15 @@ def _flags_by_day(lines: DataFrame, attributed: DataFrame, flags: DataFrame) ->
     )
     # Lines without a basket are no group: together they could be too many for memory.
     apart = F.when(F.col("basket_id").isNull(), F.xxhash64("household_key", "product_id", "trans_time"))
-    basket = Window.partitionBy("day", "basket_id", "_apart")
+    busiest = lines.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64("basket_id", "_apart"), F.lit(1 + busiest // DAY_LINES))
+    basket = Window.partitionBy("day", "_part", "basket_id", "_apart")
     has_basket = F.col("basket_id").isNotNull()
     return (
         attributed.unionByName(known, allowMissingColumns=True)
         .withColumn("_apart", apart)
-        .repartition("day")
+        .withColumn("_part", part)
+        .repartition("day", "_part")
         .withColumn("basket_with_disc", has_basket & F.coalesce(F.max("_flags").over(basket), F.lit(False)))
         .withColumn("basket_with_camp", has_basket & F.coalesce(F.max("_camp").over(basket), F.lit(False)))
         .where(F.col("_flags").isNull())

@@ -85,11 +85,11 @@ def day_digests(fact: DataFrame) -> DataFrame:
     )
 
 
-def _write_fact(spark: SparkSession, fact: DataFrame, root: str, version: str) -> list[Row]:
+def _write_fact(spark: SparkSession, fact: DataFrame, root: str, version: str, by_day: bool) -> list[Row]:
     """Write a folder for each day of ``fact`` and describe it by what was stored."""
     base = f"{root}/{FACT_TABLE}"
-    rows = fact.select(*schemas.FACT_COLUMNS).hint("rebalance", "day")
-    rows.write.partitionBy("day").parquet(f"{base}/version={version}")
+    rows = fact.select(*schemas.FACT_COLUMNS)
+    (rows if by_day else rows.hint("rebalance", "day")).write.partitionBy("day").parquet(f"{base}/version={version}")
     written = spark.read.schema(schemas.FACT).parquet(f"{base}/version={version}")
     path = F.concat(F.lit(f"{FACT_TABLE}/version={version}/day="), "day")
     return day_digests(written).select(F.lit(FACT_TABLE).alias("table_name"), "day", path.alias("path"), "rows", "attributed", "digest").collect()
@@ -111,27 +111,32 @@ def _switch(spark: SparkSession, root: str, before: Release | None, parts: list[
 
 
 def publish_release(
-    spark: SparkSession, fact: DataFrame, side_tables: Mapping[str, DataFrame], root: str, lo: int, hi: int
+    spark: SparkSession, fact: DataFrame, side_tables: Mapping[str, DataFrame], root: str, lo: int, hi: int,
+    by_day: bool = False,
 ) -> Release:
     """Publish ``fact`` for the days ``lo`` to ``hi`` and all ``side_tables`` together.
 
     Days of the window without rows disappear; days outside it stay.  If any
     write fails, the error is raised and readers keep finding the release before.
+    ``by_day`` says that the rows of a day are together in ``fact`` already.
     """
     check_window(lo, hi)
     root, version = root.rstrip("/"), uuid.uuid4().hex
     before = current_release(spark, root)
-    parts = _write_fact(spark, fact.where(F.col("day").between(lo, hi)), root, version)
+    parts = _write_fact(spark, fact.where(F.col("day").between(lo, hi)), root, version, by_day)
     parts += [_write_side_table(spark, name, rows, root, version) for name, rows in side_tables.items()]
     kept = [p for p in before.parts if p.table_name == FACT_TABLE and not lo <= p.day <= hi] if before else []
     return _switch(spark, root, before, kept + parts)
 
 
-def restate_changed_days(spark: SparkSession, fact: DataFrame, root: str, lo: int, hi: int) -> DataFrame:
+def restate_changed_days(
+    spark: SparkSession, fact: DataFrame, root: str, lo: int, hi: int, by_day: bool = False
+) -> DataFrame:
     """Replace the published days from ``lo`` to ``hi`` that differ from ``fact``, and no others.
 
     Returns ``day, rows_before, rows_after, attributed_before, attributed_after``
     for each of them.  Nothing is written if all days are up to date.
+    For ``by_day`` see :func:`publish_release`.
     """
     check_window(lo, hi)
     root = root.rstrip("/")
@@ -144,7 +149,7 @@ def restate_changed_days(spark: SparkSession, fact: DataFrame, root: str, lo: in
     facts = lambda r: (r.rows, r.attributed, r.digest) if r else (0, 0, None)
     stale = sorted(day for day in old.keys() | new.keys() if facts(old.get(day)) != facts(new.get(day)))
     if stale:
-        parts = _write_fact(spark, fact.where(F.col("day").isin(stale)), root, uuid.uuid4().hex)
+        parts = _write_fact(spark, fact.where(F.col("day").isin(stale)), root, uuid.uuid4().hex, by_day)
         _switch(spark, root, before, [p for p in before.parts if p.day not in stale] + parts)
     changes = [(day, *(facts(side.get(day))[i] for i in (0, 1) for side in (old, new))) for day in stale]
     return spark.createDataFrame(

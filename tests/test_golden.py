@@ -74,7 +74,9 @@ def test_single_attribution_and_flags(golden):
     assert fact_of(golden).columns == schemas.FACT_COLUMNS
 
 
-def test_fact_by_day_is_the_same_and_shuffles_lines_once(golden):
+@pytest.mark.parametrize("day_lines", [4_000_000, 2])
+def test_fact_by_day_is_the_same_and_shuffles_lines_once(golden, monkeypatch, day_lines):
+    monkeypatch.setattr(baskets, "DAY_LINES", day_lines)
     moved = golden["lines"].where("coupon_disc <> 0").withColumn("day", F.col("day") + 1).withColumn("coupon_disc", F.lit(0.0))
     no_basket = golden["lines"].withColumn("basket_id", F.lit(None).cast("string"))
     lines = golden["lines"].unionByName(moved).unionByName(no_basket)  # baskets of two days, and lines without one
